@@ -1,33 +1,35 @@
 """Joins to small tables, with the broadcast decided by a measured size.
 
 Statistics per market and quarter, centroid tables and segment names are small
-by construction, but their size is still measured before they are broadcast:
-the side is persisted, counted, and broadcast only when its rows times columns
-stay under a cell budget.  Beyond it the join is left to Spark's shuffle join,
-where adaptive execution can split skewed partitions.  Never joining a
-low-cardinality key (market, quarter) by shuffle matters at scale: one market
-holds about half of all rows, so a shuffle join on it would send half the data
-to one task.
+by construction, but their size is still checked before they are broadcast.
+:func:`as_local` runs the small side once with a row cap one above the limit;
+when it fits, the rows become literal data in the plan.  Spark then knows the
+side's exact size (it plans the broadcast itself, under
+``spark.sql.autoBroadcastJoinThreshold``), the statistics are never recomputed
+by later stages, and a retried task sees the very same values.  Beyond the cap
+the side stays a lazy DataFrame and the join is left to Spark's shuffle join,
+where adaptive execution can split skewed partitions.
+
+Never joining a low-cardinality key (market, quarter) by shuffle matters at
+scale: one market holds about half of all rows, so a shuffle join on it would
+send half the data to one task.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows x columns a broadcast side may hold (about 8 bytes per cell).
-DEFAULT_MAX_CELLS = 4_000_000
+# Rows a side may have to be inlined and broadcast.
+DEFAULT_MAX_ROWS = 100_000
 
 
-def measured(small: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a small side and count it; the count's work is reused later."""
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    return small, small.count()
-
-
-def fits_broadcast(rows: int, columns: int, max_cells: int = DEFAULT_MAX_CELLS) -> bool:
-    return rows * max(columns, 1) <= max_cells
+def as_local(small: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame | None:
+    """The rows of ``small`` as literal data, or None when it has more than ``max_rows``."""
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return small.sparkSession.createDataFrame(rows, small.schema)
 
 
 def join_small(
@@ -35,10 +37,10 @@ def join_small(
     small: DataFrame,
     on,
     how: str = "inner",
-    max_cells: int = DEFAULT_MAX_CELLS,
+    max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only after checking its size."""
-    small, rows = measured(small)
-    if fits_broadcast(rows, len(small.columns), max_cells):
-        return big.join(F.broadcast(small), on, how)
+    local = as_local(small, max_rows)
+    if local is not None:
+        return big.join(F.broadcast(local), on, how)
     return big.join(small, on, how)

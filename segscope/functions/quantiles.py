@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segscope.functions.joins import fits_broadcast, measured
+from segscope.functions.joins import as_local
 from segscope.functions.numeric import is_missing, present
 
 
@@ -38,13 +38,14 @@ def join_on_keys(
 ) -> DataFrame:
     """Join on ``keys`` treating NULL keys as equal; keeps one copy of each key.
 
-    With ``small``, the right side is measured and broadcast when it fits.
+    With ``small``, the right side is inlined and broadcast when it fits the
+    row limit of :func:`segscope.functions.joins.as_local`.
     """
     keys = list(keys)
     if small:
-        right, rows = measured(right)
-        if fits_broadcast(rows, len(right.columns)):
-            right = F.broadcast(right)
+        local = as_local(right)
+        if local is not None:
+            right = F.broadcast(local)
     if not keys:
         return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
     r = right
@@ -62,33 +63,37 @@ def join_on_keys(
     return out.drop(*renamed.values())
 
 
-def _valid_values(df: DataFrame, group_cols, value_col: str) -> DataFrame:
-    dtype = dict(df.dtypes)[value_col]
-    v = F.col(value_col)
-    keep = ~is_missing(v) if dtype in ("double", "float") else v.isNotNull()
-    return df.select(*group_cols, v.alias("_v")).where(keep)
+def _stacked_values(df: DataFrame, group_cols, value_cols) -> DataFrame:
+    """(group..., _col, _v) for every present value of every value column."""
+    types = dict(df.dtypes)
+    entries = []
+    for c in value_cols:
+        v = F.col(c)
+        keep = ~is_missing(v) if types[c] in ("double", "float") else v.isNotNull()
+        entries.append(F.when(keep, F.struct(F.lit(c).alias("_col"), v.cast("double").alias("_v"))))
+    stacked = df.select(*group_cols, F.explode(F.array(*entries)).alias("_e"))
+    return stacked.where(F.col("_e").isNotNull()).select(*group_cols, "_e._col", "_e._v")
 
 
-def exact_quantiles(
+def exact_quantiles_long(
     df: DataFrame,
     group_cols,
-    value_col: str,
+    value_cols,
     probs: dict[str, float],
-    count_name: str = "n",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Exact lower quantiles of ``value_col`` per group.
+    """Exact lower quantiles of several columns in one pass.
 
-    Returns one row per group with at least one present value: the group
-    columns, ``count_name`` (number of present values) and one column per entry
-    of ``probs``.  NULL and NaN are ignored.
+    Returns one row per group and value column with at least one present value:
+    the group columns, ``column``, ``n`` (present values) and one double column
+    per entry of ``probs``.  NULL and NaN are ignored.
     """
-    g = list(group_cols)
+    g = [*group_cols, "_col"]
     spark = df.sparkSession
     parts_n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     counted = (
-        _valid_values(df, g, value_col)
+        _stacked_values(df, list(group_cols), list(value_cols))
         .groupBy(*g, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
@@ -103,9 +108,7 @@ def exact_quantiles(
     parts = parts.withColumn(
         "_before",
         F.coalesce(
-            F.sum("_pn").over(
-                by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_pn").over(by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0).cast("long"),
         ),
     ).withColumn("_n", F.sum("_pn").over(by_group))
@@ -113,7 +116,10 @@ def exact_quantiles(
     wanted = F.explode(
         F.array(
             *[
-                F.struct(F.lit(name).alias("_q"), F.lit(Decimal(str(p))).cast("decimal(20,10)").alias("_p"))
+                F.struct(
+                    F.lit(name).alias("_q"),
+                    F.lit(Decimal(str(p))).cast("decimal(20,10)").alias("_p"),
+                )
                 for name, p in probs.items()
             ]
         )
@@ -129,10 +135,12 @@ def exact_quantiles(
             ),
         )
         .where((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_pn")))
-        .select("_pid", *g, "_q", "_k", "_before")
+        .select("_pid", *g, "_q", "_k", "_before", "_n")
     )
+    local = as_local(targets)
+    targets = F.broadcast(local) if local is not None else targets
 
-    candidates = join_on_keys(ranged, targets, ["_pid", *g], small=True)
+    candidates = join_on_keys(ranged, targets, ["_pid", *g])
     running = Window.partitionBy("_pid", *g, "_q").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -140,42 +148,71 @@ def exact_quantiles(
         candidates.withColumn("_cum", F.col("_before") + F.sum("_c").over(running))
         .where(F.col("_cum") >= F.col("_k"))
         .groupBy(*g, "_q")
-        .agg(F.min("_v").alias("_v"))
-    )
-    wide = picked.groupBy(*g).agg(
-        *[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in probs]
+        .agg(F.min("_v").alias("_v"), F.first("_n").alias("_n"))
     )
-    sizes = parts.groupBy(*g).agg(F.sum("_pn").alias(count_name))
-    return join_on_keys(sizes, wide, g, "left")
+    return picked.groupBy(*g).agg(
+        F.first("_n").alias("n"),
+        *[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in probs],
+    ).withColumnRenamed("_col", "column")
 
 
-def approx_quantiles(
+def exact_quantiles(
     df: DataFrame,
     group_cols,
     value_col: str,
     probs: dict[str, float],
     count_name: str = "n",
-    accuracy: int = 1000,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Exact lower quantiles of one column per group, as ``value_col``'s type."""
+    dtype = dict(df.dtypes)[value_col]
+    out = exact_quantiles_long(df, group_cols, [value_col], probs, num_partitions)
+    return out.select(
+        *group_cols,
+        F.col("n").alias(count_name),
+        *[F.col(name).cast(dtype).alias(name) for name in probs],
+    )
+
+
+def approx_quantiles_long(
+    df: DataFrame, group_cols, value_cols, probs: dict[str, float], accuracy: int = 1000
 ) -> DataFrame:
     """Approximate lower quantiles with rank error at most n / accuracy.
 
-    Same output shape as :func:`exact_quantiles`.  One bounded sketch per group
-    is merged across partitions, so no task holds a group's values.
+    Same output shape as :func:`exact_quantiles_long`.  One bounded sketch per
+    group and column is merged across partitions, so no task holds a group's
+    values.
     """
-    g = list(group_cols)
     names = list(probs)
-    v = present(F.col(value_col)) if dict(df.dtypes)[value_col] in ("double", "float") else F.col(value_col)
+    g = [*group_cols, "_col"]
     agg = (
-        df.select(*g, v.alias("_v"))
+        _stacked_values(df, list(group_cols), list(value_cols))
         .groupBy(*g)
         .agg(
-            F.count("_v").alias(count_name),
+            F.count(F.lit(1)).alias("n"),
             F.percentile_approx("_v", [float(probs[n]) for n in names], accuracy).alias("_qs"),
         )
-        .where(F.col(count_name) > 0)
     )
     return agg.select(
-        *g, count_name, *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)]
+        *g, "n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)]
+    ).withColumnRenamed("_col", "column")
+
+
+def approx_quantiles(
+    df: DataFrame,
+    group_cols,
+    value_col: str,
+    probs: dict[str, float],
+    count_name: str = "n",
+    accuracy: int = 1000,
+) -> DataFrame:
+    """Approximate quantiles of one column per group, as ``value_col``'s type."""
+    dtype = dict(df.dtypes)[value_col]
+    out = approx_quantiles_long(df, group_cols, [value_col], probs, accuracy)
+    return out.select(
+        *group_cols,
+        F.col("n").alias(count_name),
+        *[F.col(name).cast(dtype).alias(name) for name in probs],
     )
 
 
@@ -183,3 +220,10 @@ def grouped_quantiles(df, group_cols, value_col, probs, exact: bool = True, **kw
     if exact:
         return exact_quantiles(df, group_cols, value_col, probs, **kw)
     return approx_quantiles(df, group_cols, value_col, probs, **kw)
+
+
+def grouped_quantiles_long(df, group_cols, value_cols, probs, exact: bool = True, **kw) -> DataFrame:
+    """Quantiles of several columns per group, one row per group and column."""
+    if exact:
+        return exact_quantiles_long(df, group_cols, value_cols, probs, **kw)
+    return approx_quantiles_long(df, group_cols, value_cols, probs, **kw)

@@ -28,11 +28,12 @@ from segscope.functions.numeric import (
     fill_missing,
     ln_offset,
     present,
+    q,
     ratio,
     rescale,
     share,
 )
-from segscope.functions.quantiles import grouped_quantiles, join_on_keys
+from segscope.functions.quantiles import grouped_quantiles_long, join_on_keys
 from segscope.spec import DEFAULT_PREP, GROUP_KEYS, RATE, PrepSpec
 
 COHORT = "is_high_streamer"
@@ -51,15 +52,23 @@ def rating_means(df: DataFrame, columns, group_cols=GROUP_KEYS) -> DataFrame:
 def engagement_medians(
     df: DataFrame, group_cols=GROUP_KEYS, exact: bool = True
 ) -> DataFrame:
-    """Lower medians of minutes and titles per group: the cohort thresholds."""
+    """Lower medians of minutes and titles per group: the cohort thresholds.
+
+    Both columns go through one quantile pass.  Columns: ``n_minutes``,
+    ``median_minutes`` (double), ``n_titles``, ``median_titles`` (int).
+    """
     g = list(group_cols)
-    minutes = grouped_quantiles(
-        df, g, "minutes_viewed", {"median_minutes": 0.5}, exact=exact, count_name="n_minutes"
+    long = grouped_quantiles_long(
+        df, g, ["minutes_viewed", "titles_viewed"], {"median": 0.5}, exact=exact
     )
-    titles = grouped_quantiles(
-        df, g, "titles_viewed", {"median_titles": 0.5}, exact=exact, count_name="n_titles"
+    is_minutes = F.col("column") == "minutes_viewed"
+    is_titles = F.col("column") == "titles_viewed"
+    return long.groupBy(*g).agg(
+        F.max(F.when(is_minutes, F.col("n"))).alias("n_minutes"),
+        F.max(F.when(is_minutes, F.col("median"))).alias("median_minutes"),
+        F.max(F.when(is_titles, F.col("n"))).alias("n_titles"),
+        F.max(F.when(is_titles, F.col("median"))).cast("int").alias("median_titles"),
     )
-    return join_on_keys(minutes, titles, g, "full")
 
 
 def profile_statistics(df: DataFrame, spec: PrepSpec = DEFAULT_PREP, group_cols=GROUP_KEYS) -> DataFrame:
@@ -75,7 +84,7 @@ def profile_statistics(df: DataFrame, spec: PrepSpec = DEFAULT_PREP, group_cols=
 def impute(df: DataFrame, spec: PrepSpec = DEFAULT_PREP) -> DataFrame:
     """Zero-fill and mean-fill missing ratings; expects ``<col>__mean`` columns."""
     fills = {c: fill_missing(c, 0.0) for c in spec.zero_fill}
-    fills.update({c: fill_missing(c, F.col(f"{c}__mean")) for c in spec.mean_fill})
+    fills.update({c: fill_missing(c, f"{c}__mean") for c in spec.mean_fill})
     return df.withColumns(fills)
 
 
@@ -112,10 +121,9 @@ def to_logs(df: DataFrame, columns, offset: float = 0.001, prefix: str = "") ->
 
 def cohort_ranges(df: DataFrame, columns, group_cols=GROUP_KEYS) -> DataFrame:
     """Min and max of present values over the high cohort, per group."""
-    high = F.col(COHORT) == 1
     aggs = []
     for c in columns:
-        v = F.when(high, present(c))
+        v = F.expr(f"CASE WHEN {q(COHORT)} = 1 AND NOT isnan({q(c)}) THEN {q(c)} END")
         aggs += [F.min(v).alias(f"{c}__lo"), F.max(v).alias(f"{c}__hi")]
     return df.groupBy(*group_cols).agg(*aggs)
 
@@ -123,7 +131,7 @@ def cohort_ranges(df: DataFrame, columns, group_cols=GROUP_KEYS) -> DataFrame:
 def apply_rescale(df: DataFrame, spec: PrepSpec = DEFAULT_PREP) -> DataFrame:
     return df.withColumns(
         {
-            c: rescale(c, F.col(f"{c}__lo"), F.col(f"{c}__hi"), spec.rescale_low, spec.rescale_high)
+            c: rescale(c, f"{c}__lo", f"{c}__hi", spec.rescale_low, spec.rescale_high)
             for c in spec.rescale_columns
         }
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.functions.joins import join_small
-from segscope.functions.numeric import fill_missing, ln_offset, present
+from segscope.functions.numeric import fill_missing, ln_offset, q
 from segscope.operators import features as feat
 from segscope.operators.ingest import current_profiles, dedupe_views, null_key_counts
 from segscope.sources.tables import PROFILES, VIEWS, read_table
@@ -140,7 +140,7 @@ def column_stats(df: DataFrame, columns, group_cols=GROUP_KEYS) -> DataFrame:
     """Count, mean, min and max of present values of each column, one row per column."""
     aggs = []
     for c in columns:
-        v = present(F.col(c).cast("double"))
+        v = F.expr(f"CASE WHEN NOT isnan(CAST({q(c)} AS DOUBLE)) THEN CAST({q(c)} AS DOUBLE) END")
         aggs.append(
             F.struct(
                 F.lit(c).alias("column_name"),

@@ -335,7 +335,9 @@ long AS (
   {" UNION ALL ".join(
       f"SELECT {G}, axis, segment_id, is_high_streamer, quartile, '{m}' AS metric, CAST({m} AS DOUBLE) AS v FROM axes"
       for m in PROFILE_REPORT_METRICS)})
-SELECT {G}, axis, CAST(grouping(segment_id, is_high_streamer, quartile) AS INTEGER) AS gid,
+SELECT {G}, axis,
+  CAST(CASE grouping(segment_id, is_high_streamer, quartile) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END
+       AS INTEGER) AS grouping_level,
   segment_id, is_high_streamer, quartile, metric, avg(v) FILTER (WHERE NOT isnan(v)) AS mean
 FROM long
 GROUP BY GROUPING SETS (
@@ -391,7 +393,7 @@ _LABEL_CASE = "CASE " + " ".join(
 
 DASHBOARD_REPORT_SQL = f"""WITH {DASHBOARD_LONG_CTE},
 country AS (SELECT DISTINCT {G}, country_code FROM assigned),
-stats AS (
+dash_stats AS (
   SELECT {G}, segment_genre_id, metric, 'Mean' AS statistic, avg(v) AS value FROM present GROUP BY ALL
   UNION ALL SELECT {G}, NULL, metric, 'Mean', avg(v) FROM present GROUP BY ALL
   UNION ALL SELECT {G}, segment_genre_id, metric, 'Median', quantile_disc(v, 0.5) FROM present GROUP BY ALL
@@ -400,7 +402,7 @@ SELECT c.country_code AS Country, s.statistic AS Statistic, {_LABEL_CASE} AS Cat
   strftime(s.period_end, '%Y%m%d') AS Date, s.value AS Value,
   CASE WHEN s.segment_genre_id IS NULL THEN 'Overall'
        ELSE coalesce(n.segment_easy_name, CAST(s.segment_genre_id AS VARCHAR)) END AS Segment
-FROM stats s JOIN country c USING ({G})
+FROM dash_stats s JOIN country c USING ({G})
 LEFT JOIN segment_names n ON n.marketplace_id = s.marketplace_id AND n.segment_genre_id = s.segment_genre_id"""
 
 CENTROID_SEPARATION_SQL = f"""

@@ -16,44 +16,10 @@ from pyspark.sql import functions as F
 from segscope.functions.dates import window_start
 from segscope.functions.joins import join_small
 from segscope.operators import scoring as sc
-from segscope.plans.prepare import load_prepared
-from segscope.sources.tables import GENRE_CENTROIDS, HABIT_CENTROIDS, read_table
-from segscope.spec import AXES, CUSTOMER_KEY, GENRE_AXIS, HABIT_AXIS, Axis
+from segscope.plans.context import SegmentationRun
+from segscope.spec import AXES, CUSTOMER_KEY, GENRE_AXIS
 
 COHORT = "is_high_streamer"
-CENTROID_TABLES = {GENRE_AXIS.name: GENRE_CENTROIDS, HABIT_AXIS.name: HABIT_CENTROIDS}
-
-
-def load_centroids(spark: SparkSession, root: str, axis: Axis) -> DataFrame:
-    return read_table(spark, root, CENTROID_TABLES[axis.name])
-
-
-def axis_scores(
-    spark: SparkSession, root: str, prepared: DataFrame, axes=AXES, link="inverse"
-) -> dict[str, DataFrame]:
-    """Long score table per axis: every prepared row against every centroid of its market."""
-    return {
-        axis.name: sc.score_axis(
-            prepared, load_centroids(spark, root, axis), axis, link, carry=(COHORT, "country_code")
-        )
-        for axis in axes
-    }
-
-
-def assignments_from_scores(scores: dict[str, DataFrame]) -> DataFrame:
-    """One row per prepared customer with its nearest segment on every axis."""
-    labels = []
-    for axis in AXES:
-        nearest = sc.nearest_segment(scores[axis.name]).select(
-            *CUSTOMER_KEY,
-            "country_code",
-            COHORT,
-            F.col("segment_id").alias(axis.segment_column),
-            F.col("probability").alias(f"{axis.name}_probability"),
-        )
-        labels.append(nearest)
-    genre, habit = labels
-    return genre.join(habit.drop("country_code", COHORT), list(CUSTOMER_KEY), "inner")
 
 
 def stamp_assignments(assigned: DataFrame) -> DataFrame:
@@ -70,45 +36,37 @@ def stamp_assignments(assigned: DataFrame) -> DataFrame:
     )
 
 
-def load_assignments(spark: SparkSession, root: str, link="inverse") -> DataFrame:
-    """Assignments with both own-segment probabilities, keyed by customer and quarter."""
-    prepared = load_prepared(spark, root)
-    return assignments_from_scores(axis_scores(spark, root, prepared, link=link))
-
-
 def score_customers(spark: SparkSession, root: str) -> DataFrame:
     """Nearest genre and habit segment of every prepared customer, with its window."""
-    return stamp_assignments(load_assignments(spark, root))
+    return stamp_assignments(SegmentationRun(spark, root).assigned)
 
 
-def _long_scores(spark: SparkSession, root: str) -> DataFrame:
-    prepared = load_prepared(spark, root)
-    scores = axis_scores(spark, root, prepared)
-    return reduce(DataFrame.unionByName, scores.values())
+def long_scores(run: SegmentationRun) -> DataFrame:
+    return reduce(DataFrame.unionByName, run.scores.values())
 
 
 def centroid_distances(spark: SparkSession, root: str) -> DataFrame:
     """Distance from every prepared row to every centroid of its market, both axes."""
-    return _long_scores(spark, root).select(*CUSTOMER_KEY, "axis", "cluster_id", "distance")
+    run = SegmentationRun(spark, root)
+    return long_scores(run).select(*CUSTOMER_KEY, "axis", "cluster_id", "distance")
 
 
 def segment_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score tables of both axes: distance and membership probability."""
-    return _long_scores(spark, root).select(
-        *CUSTOMER_KEY, "axis", "cluster_id", COHORT, "distance", "probability"
-    )
+    run = SegmentationRun(spark, root)
+    return long_scores(run).select(*CUSTOMER_KEY, "axis", "cluster_id", COHORT, "distance", "probability")
 
 
 def nearest_segment(spark: SparkSession, root: str) -> DataFrame:
     """Hard label per prepared row and axis, with its distance and probability."""
-    nearest = sc.nearest_segment(_long_scores(spark, root))
+    nearest = sc.nearest_segment(long_scores(SegmentationRun(spark, root)))
     return nearest.select(*CUSTOMER_KEY, "axis", "segment_id", COHORT, "distance", "probability")
 
 
 def membership_link_variants(spark: SparkSession, root: str) -> DataFrame:
     """Genre-axis membership under the three links: 1/d, 1/d^2 and 1/sqrt(d)."""
-    prepared = load_prepared(spark, root)
-    dist = sc.centroid_distances(prepared, load_centroids(spark, root, GENRE_AXIS), GENRE_AXIS.features)
+    run = SegmentationRun(spark, root)
+    dist = sc.centroid_distances(run.prepared, run.centroids(GENRE_AXIS), GENRE_AXIS.features)
     for kind in ("inverse", "inverse_square", "inverse_sqrt"):
         dist = sc.with_membership(dist, kind, name=f"p_{kind}")
     return dist.select(
@@ -118,17 +76,16 @@ def membership_link_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_sizes_of(assigned: DataFrame) -> DataFrame:
     """Distinct customers per segment and axis, and their fraction of all assignments."""
-    per_axis = []
-    for axis in AXES:
-        per_axis.append(
-            assigned.select(
-                "marketplace_id",
-                "period_end",
-                "customer_id",
-                F.lit(axis.name).alias("axis"),
-                F.col(axis.segment_column).alias("segment_id"),
-            )
+    per_axis = [
+        assigned.select(
+            "marketplace_id",
+            "period_end",
+            "customer_id",
+            F.lit(axis.name).alias("axis"),
+            F.col(axis.segment_column).alias("segment_id"),
         )
+        for axis in AXES
+    ]
     stacked = reduce(DataFrame.unionByName, per_axis)
     sizes = stacked.groupBy("marketplace_id", "period_end", "axis", "segment_id").agg(
         F.count_distinct("customer_id").alias("customers")
@@ -146,12 +103,12 @@ def segment_sizes_of(assigned: DataFrame) -> DataFrame:
 
 def segment_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Customers per segment on each axis per market and quarter."""
-    return segment_sizes_of(load_assignments(spark, root))
+    return segment_sizes_of(SegmentationRun(spark, root).assigned)
 
 
 def attach_probability(spark: SparkSession, root: str) -> DataFrame:
     """Each assignment with the probability of its own genre and habit segment."""
-    assigned = load_assignments(spark, root)
+    assigned = SegmentationRun(spark, root).assigned
     return assigned.select(
         *CUSTOMER_KEY,
         "segment_genre_id",
