@@ -20,6 +20,7 @@ from segscope.operators import features as feat
 from segscope.operators import reports as rep
 from segscope.operators import scoring as sc
 from segscope.operators.ingest import current_profiles
+from segscope.session import tune_for_wide_plans
 from segscope.sources import tables as tb
 from segscope.spec import AXES, CUSTOMER_KEY, DEFAULT_PREP, PrepSpec
 
@@ -45,6 +46,7 @@ class SegmentationRun:
         exact_quantiles: bool = True,
         profiles: DataFrame | None = None,
     ):
+        tune_for_wide_plans(spark)
         self.spark = spark
         self.root = root
         self.markets = None if markets is None else [int(m) for m in markets]

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from segscope.functions.joins import join_small
 from segscope.functions.numeric import fill_missing, ln_offset, q
 from segscope.operators import features as feat
 from segscope.operators.ingest import current_profiles, dedupe_views, null_key_counts
+from segscope.plans.context import SegmentationRun
 from segscope.sources.tables import PROFILES, VIEWS, read_table
 from segscope.spec import (
     CUSTOMER_KEY,
@@ -37,14 +37,12 @@ COHORT = feat.COHORT
 
 def load_current_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Current profiles of every market and quarter, persisted for reuse."""
-    raw = read_table(spark, root, PROFILES)
-    return current_profiles(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    return SegmentationRun(spark, root).current
 
 
 def load_prepared(spark: SparkSession, root: str, spec: PrepSpec = DEFAULT_PREP) -> DataFrame:
     """Rows ready for scoring on every axis, persisted for reuse."""
-    prepared = feat.prepare_features(load_current_profiles(spark, root), spec)
-    return prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    return SegmentationRun(spark, root, spec=spec).prepared
 
 
 def ingest_profiles(spark: SparkSession, root: str) -> DataFrame:

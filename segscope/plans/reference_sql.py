@@ -586,3 +586,39 @@ ranked AS (
     AS rank
   FROM pairs)
 SELECT tconst, rank, neighbour_tconst, similarity FROM ranked WHERE rank <= 10"""
+
+TRANSITIONS_ALL_PERIODS_SQL = f"""WITH {SCORES_CTE},
+computed_ends AS (SELECT DISTINCT period_end FROM viewer_profiles),
+labels AS (
+  SELECT period_end, marketplace_id, 'genre' AS axis, customer_id, min(segment_genre_id) AS segment
+  FROM label_history WHERE segment_genre_id IS NOT NULL
+    AND period_end NOT IN (SELECT period_end FROM computed_ends) GROUP BY ALL
+  UNION ALL
+  SELECT period_end, marketplace_id, 'habit', customer_id, min(segment_habit_id)
+  FROM label_history WHERE segment_habit_id IS NOT NULL
+    AND period_end NOT IN (SELECT period_end FROM computed_ends) GROUP BY ALL
+  UNION ALL SELECT period_end, marketplace_id, 'genre', customer_id, segment_genre_id FROM assigned
+  UNION ALL SELECT period_end, marketplace_id, 'habit', customer_id, segment_habit_id FROM assigned),
+periods AS (
+  SELECT lag(period_end) OVER (ORDER BY period_end) AS prev_period_end, period_end
+  FROM (SELECT DISTINCT period_end FROM labels)),
+pairs AS (SELECT * FROM periods WHERE prev_period_end IS NOT NULL),
+aligned AS (
+  SELECT coalesce(p.prev_period_end, c.prev_period_end) AS prev_period_end,
+    coalesce(p.period_end, c.period_end) AS period_end,
+    coalesce(p.marketplace_id, c.marketplace_id) AS marketplace_id, coalesce(p.axis, c.axis) AS axis,
+    coalesce(p.customer_id, c.customer_id) AS customer_id,
+    p.segment AS prev_segment, c.segment AS curr_segment
+  FROM (SELECT x.prev_period_end, x.period_end, l.marketplace_id, l.axis, l.customer_id, l.segment
+        FROM labels l JOIN pairs x ON l.period_end = x.prev_period_end) p
+  FULL JOIN (SELECT x.prev_period_end, x.period_end, l.marketplace_id, l.axis, l.customer_id, l.segment
+        FROM labels l JOIN pairs x ON l.period_end = x.period_end) c
+  ON p.prev_period_end = c.prev_period_end AND p.period_end = c.period_end
+    AND p.marketplace_id = c.marketplace_id AND p.axis = c.axis AND p.customer_id = c.customer_id),
+counts AS (
+  SELECT prev_period_end, period_end, marketplace_id, axis, prev_segment, curr_segment,
+    count(DISTINCT customer_id) AS customers
+  FROM aligned GROUP BY ALL)
+SELECT *, customers / sum(customers) OVER (
+  PARTITION BY prev_period_end, period_end, marketplace_id, axis, prev_segment) AS probability
+FROM counts"""

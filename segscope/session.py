@@ -22,12 +22,23 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Profiles are about ninety columns wide and preparation filters on all of them;
+# Catalyst's constraint propagation grows with every predicate over every alias
+# and takes seconds per plan at that width, while the rules it feeds (inferred
+# IS NOT NULL filters) add nothing here.  Runs turn it off for their session.
+WIDE_PLAN_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+
+
+def tune_for_wide_plans(spark: SparkSession) -> None:
+    for k, v in WIDE_PLAN_CONF.items():
+        spark.conf.set(k, v)
+
 
 def build_session(app: str = "segscope", master: str | None = None, conf: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for k, v in {**DEFAULTS, **(conf or {})}.items():
+    for k, v in {**DEFAULTS, **WIDE_PLAN_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
