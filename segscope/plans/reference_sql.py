@@ -430,9 +430,8 @@ CLUSTER_SHARES_SQL = f"""WITH {SCORES_CTE},
 near AS (
   SELECT {K}, 'genre' AS axis, cluster_id AS segment_id FROM genre_scores WHERE rn = 1
   UNION ALL SELECT {K}, 'habit', cluster_id FROM habit_scores WHERE rn = 1)
-SELECT {G}, axis, segment_id, count(*) AS customers,
-  100.0 * count(*) / sum(count(*)) OVER (PARTITION BY {G}, axis) AS percent
-FROM near GROUP BY ALL"""
+SELECT *, 100.0 * customers / sum(customers) OVER (PARTITION BY {G}, axis) AS percent
+FROM (SELECT {G}, axis, segment_id, count(*) AS customers FROM near GROUP BY ALL)"""
 
 # Label per snapshot, market, axis and customer: the smallest non-null segment id.
 SNAPSHOT_LABELS_CTE = """
@@ -622,3 +621,36 @@ counts AS (
 SELECT *, customers / sum(customers) OVER (
   PARTITION BY prev_period_end, period_end, marketplace_id, axis, prev_segment) AS probability
 FROM counts"""
+
+READ_PROFILE_TSV_SQL = f"SELECT {', '.join(PROFILE_COLUMNS)} FROM viewer_profiles"
+
+READ_SEGMENT_NAMES_CSV_SQL = "SELECT marketplace_id, segment_genre_id, segment_easy_name FROM segment_names"
+
+
+def _pair_d2(features) -> str:
+    return " + ".join(f"(a.{f} - b.{f}) * (a.{f} - b.{f})" for f in features)
+
+
+# Silhouette by brute force over all row pairs of a group (small data only).
+SILHOUETTE_FIXED_SQL = f"""WITH {SCORES_CTE},
+lab AS (
+  SELECT p.*, g.cluster_id AS genre_seg, h.cluster_id AS habit_seg
+  FROM prepared p JOIN genre_scores g USING ({K}) JOIN habit_scores h USING ({K})
+  WHERE g.rn = 1 AND h.rn = 1),
+pairs AS (
+  SELECT a.marketplace_id, a.period_end, a.customer_id, 'genre' AS axis, a.genre_seg AS seg,
+    b.genre_seg AS other, {_pair_d2(GENRES)} AS d
+  FROM lab a JOIN lab b ON a.marketplace_id = b.marketplace_id AND a.period_end = b.period_end
+    AND a.customer_id <> b.customer_id
+  UNION ALL
+  SELECT a.marketplace_id, a.period_end, a.customer_id, 'habit', a.habit_seg, b.habit_seg,
+    {_pair_d2(HABIT_FEATURES)}
+  FROM lab a JOIN lab b ON a.marketplace_id = b.marketplace_id AND a.period_end = b.period_end
+    AND a.customer_id <> b.customer_id),
+means AS (SELECT {K}, axis, seg, other, avg(d) AS md FROM pairs GROUP BY ALL),
+per_row AS (
+  SELECT {K}, axis, max(md) FILTER (WHERE other = seg) AS a, min(md) FILTER (WHERE other <> seg) AS b
+  FROM means GROUP BY ALL)
+SELECT {G}, axis, count(*) AS rows,
+  avg(CASE WHEN a IS NULL OR a = b THEN 0.0 ELSE (b - a) / greatest(a, b) END) AS silhouette
+FROM per_row WHERE b IS NOT NULL GROUP BY ALL"""
