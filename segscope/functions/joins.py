@@ -17,6 +17,9 @@ send half the data to one task.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +47,16 @@ def join_small(
     if local is not None:
         return big.join(F.broadcast(local), on, how)
     return big.join(small, on, how)
+
+
+def persist_fresh(df: DataFrame) -> DataFrame:
+    """Persist ``df`` under a plan no other query can match.
+
+    Spark reuses a cached table for any later plan with the same analysed form.
+    Two reads of the same folder look the same even when files were added in
+    between (a streaming sink appends batch after batch), so every persisted
+    intermediate carries a unique literal in its plan: it is reused by the
+    queries built on it, and never by an unrelated one.
+    """
+    tag = uuid.uuid4().hex
+    return df.withColumn("__cache_tag", F.lit(tag)).drop("__cache_tag").persist(StorageLevel.MEMORY_AND_DISK)

@@ -25,11 +25,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segscope.functions.joins import as_local
+from segscope.functions.joins import as_local, persist_fresh
 from segscope.functions.numeric import is_missing, present
 
 
@@ -97,10 +96,10 @@ def exact_quantiles_long(
         .groupBy(*g, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranged = (
-        counted.repartitionByRange(parts_n, *g, "_v")
-        .withColumn("_pid", F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # Persisted: the range bounds are sampled when the shuffle runs, so the
+    # partition numbers that pick the targets must be the ones read back later.
+    ranged = persist_fresh(
+        counted.repartitionByRange(parts_n, *g, "_v").withColumn("_pid", F.spark_partition_id())
     )
 
     parts = ranged.groupBy("_pid", *g).agg(F.sum("_c").alias("_pn"))

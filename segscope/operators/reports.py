@@ -237,9 +237,13 @@ def segment_labels(assigned: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def dashboard_rows(
-    means: DataFrame, medians: DataFrame, labels: DataFrame, countries: DataFrame
+    means: DataFrame, medians: DataFrame, labels: DataFrame, countries: DataFrame, keep_keys: bool = False
 ) -> DataFrame:
-    """Dashboard rows (Country, Statistic, Category, Date, Value, Segment)."""
+    """Dashboard rows (Country, Statistic, Category, Date, Value, Segment).
+
+    With ``keep_keys`` the market and quarter columns are kept, for writing the
+    rows partitioned by them.
+    """
     stats = means.select(
         *GROUP_KEYS, "segment_genre_id", "metric", F.lit("Mean").alias("Statistic"), F.col("mean").alias("Value")
     ).unionByName(
@@ -254,6 +258,7 @@ def dashboard_rows(
     stats = join_on_keys(stats, labels, ["marketplace_id", "segment_genre_id"], "left", small=True)
     stats = join_small(stats, countries, list(GROUP_KEYS), "left")
     return stats.select(
+        *(list(GROUP_KEYS) if keep_keys else []),
         F.col("country_code").alias("Country"),
         "Statistic",
         category[F.col("metric")].alias("Category"),

@@ -73,11 +73,11 @@ def transition_probabilities(counts: DataFrame, extra_keys=()) -> DataFrame:
     return counts.withColumn("probability", F.col("customers") / F.sum("customers").over(per_prev))
 
 
-def transition_matrix(probabilities: DataFrame) -> DataFrame:
+def transition_matrix(probabilities: DataFrame, extra_keys=()) -> DataFrame:
     """Previous-by-current matrix rows: 'new' and 'churned' labels, unseen pairs absent."""
     prev_label = F.coalesce(F.col("prev_segment").cast("string"), F.lit("new"))
     curr_label = F.coalesce(F.col("curr_segment").cast("string"), F.lit("churned"))
-    return probabilities.groupBy("marketplace_id", "axis", prev_label.alias("prev_label")).agg(
+    return probabilities.groupBy(*extra_keys, "marketplace_id", "axis", prev_label.alias("prev_label")).agg(
         F.map_from_entries(F.collect_list(F.struct(curr_label, F.col("probability")))).alias("cells")
     )
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segscope.functions.joins import persist_fresh
 from segscope.operators import features as feat
 from segscope.operators import reports as rep
 from segscope.operators import scoring as sc
@@ -75,11 +75,11 @@ class SegmentationRun:
     @cached_property
     def current(self) -> DataFrame:
         """Current profiles, persisted: statistics and rows are both read from them."""
-        return current_profiles(self.raw_profiles).persist(StorageLevel.MEMORY_AND_DISK)
+        return persist_fresh(current_profiles(self.raw_profiles))
 
     @cached_property
     def prepared(self) -> DataFrame:
-        return feat.prepare_features(self.current, self.spec).persist(StorageLevel.MEMORY_AND_DISK)
+        return persist_fresh(feat.prepare_features(self.current, self.spec))
 
     def centroids(self, axis) -> DataFrame:
         return self.scoped(self.table(CENTROID_TABLES[axis.name]), with_period=False)
@@ -110,7 +110,7 @@ class SegmentationRun:
             )
         genre, habit = labels
         joined = genre.join(habit.drop("country_code", COHORT), list(CUSTOMER_KEY), "inner")
-        return joined.persist(StorageLevel.MEMORY_AND_DISK)
+        return persist_fresh(joined)
 
     @cached_property
     def own(self) -> DataFrame:

@@ -560,6 +560,7 @@ FROM cur c JOIN counts n USING (bucket, object_key)"""
 
 EMBEDDING_JSON_ROUND_TRIP_SQL = """
 SELECT tconst, model_version, embedding AS restored FROM title_vectors WHERE embedding IS NOT NULL"""
+EMBEDDING_JSON_ROUND_TRIP_COLUMNS = ("tconst", "model_version", "restored")
 
 # Valid title vectors of the first encoder version.
 VALID_VECTORS_CTE = """
@@ -567,18 +568,18 @@ v AS (
   SELECT DISTINCT tconst, embedding FROM title_vectors
   WHERE model_version = 'enc-lite-1' AND embedding IS NOT NULL AND len(embedding) = 64
     AND list_count(embedding) = 64
-    AND NOT list_bool_or(list_transform(embedding, x -> isnan(x)))
-    AND list_sum(list_transform(embedding, x -> CAST(x AS DOUBLE) * CAST(x AS DOUBLE))) > 0),
+    AND NOT list_bool_or(list_transform(embedding, lambda x: isnan(x)))
+    AND list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE))) > 0),
 valid AS (SELECT * FROM v WHERE tconst IN (SELECT tconst FROM v GROUP BY tconst HAVING count(*) = 1))"""
 
 SIMILAR_TITLES_SQL = f"""WITH {VALID_VECTORS_CTE},
 d AS (
   SELECT tconst, CAST(embedding AS DOUBLE[]) AS e,
-    sqrt(list_sum(list_transform(CAST(embedding AS DOUBLE[]), x -> x * x))) AS norm
+    sqrt(list_sum(list_transform(CAST(embedding AS DOUBLE[]), lambda x: x * x))) AS norm
   FROM valid),
 pairs AS (
   SELECT a.tconst, b.tconst AS neighbour_tconst,
-    list_sum(list_transform(list_zip(a.e, b.e), z -> z[1] * z[2])) / (a.norm * b.norm) AS similarity
+    list_sum(list_transform(list_zip(a.e, b.e), lambda z: z[1] * z[2])) / (a.norm * b.norm) AS similarity
   FROM d a JOIN d b ON a.tconst <> b.tconst),
 ranked AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY tconst ORDER BY similarity DESC, neighbour_tconst) AS INTEGER)
@@ -654,3 +655,23 @@ per_row AS (
 SELECT {G}, axis, count(*) AS rows,
   avg(CASE WHEN a IS NULL OR a = b THEN 0.0 ELSE (b - a) / greatest(a, b) END) AS silhouette
 FROM per_row WHERE b IS NOT NULL GROUP BY ALL"""
+
+REFRESH_ALL_MARKETS_SQL = f"""WITH {SCORES_CTE},
+c AS (SELECT {G}, count(*) AS current_profiles FROM current GROUP BY ALL),
+p AS (SELECT {G}, count(*) AS prepared, count(*) FILTER (WHERE is_high_streamer = 1) AS high_streamers
+      FROM prepared GROUP BY ALL),
+a AS (SELECT {G}, count(*) AS assigned FROM assigned GROUP BY ALL)
+SELECT c.marketplace_id, c.period_end, c.current_profiles, coalesce(p.prepared, 0) AS prepared,
+  coalesce(p.high_streamers, 0) AS high_streamers, coalesce(a.assigned, 0) AS assigned
+FROM c LEFT JOIN p USING ({G}) LEFT JOIN a USING ({G})"""
+
+TITLE_HOURS_STREAM_SQL = """
+WITH v AS (
+  SELECT DISTINCT customer_id, content_type, tconst, gti, title, seconds_viewed, marketplace_id, period_end
+  FROM title_views WHERE customer_id IS NOT NULL)
+SELECT marketplace_id, period_end, tconst, sum(seconds_viewed) / 3600 AS hours_viewed,
+  count(DISTINCT customer_id) AS customers_viewed
+FROM v GROUP BY ALL"""
+
+SCORE_PROFILES_STREAM_SQL = f"""WITH {SCORES_CTE}
+SELECT {K}, segment_genre_id, segment_habit_id, is_high_streamer FROM assigned"""

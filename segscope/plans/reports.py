@@ -75,13 +75,13 @@ def name_segments(spark: SparkSession, root: str) -> DataFrame:
     return rep.segment_labels(run.assigned, run.scoped(run.table(tb.SEGMENT_NAMES), with_period=False))
 
 
-def dashboard_of(run: SegmentationRun, exact: bool = True) -> DataFrame:
+def dashboard_of(run: SegmentationRun, exact: bool = True, keep_keys: bool = False) -> DataFrame:
     metrics = dashboard_metrics(run)
     means = rep.segment_means(metrics)
     medians = rep.segment_medians(metrics, exact=exact)
     labels = rep.segment_labels(run.assigned, run.scoped(run.table(tb.SEGMENT_NAMES), with_period=False))
     countries = run.assigned.groupBy(*GROUP_KEYS).agg(F.min("country_code").alias("country_code"))
-    return rep.dashboard_rows(means, medians, labels, countries)
+    return rep.dashboard_rows(means, medians, labels, countries, keep_keys)
 
 
 def dashboard_report(spark: SparkSession, root: str) -> DataFrame:
