@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscope.functions.joins import persist_fresh
+from segscope.functions.joins import as_local, persist_fresh
 from segscope.operators import features as feat
 from segscope.operators import reports as rep
 from segscope.operators import scoring as sc
@@ -118,7 +118,13 @@ class SegmentationRun:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return rep.five_number_summary(self.own, exact=self.exact)
+        """Quartile summary per market, quarter, axis, segment and cohort.
+
+        It has one row per group, so it is inlined once (size-checked) and every
+        report that joins it reads the same literal rows.
+        """
+        summary = rep.five_number_summary(self.own, exact=self.exact)
+        return as_local(summary) or summary
 
     @cached_property
     def snapshot(self) -> DataFrame:
