@@ -63,7 +63,7 @@ def quarantined_profiles(raw: DataFrame, key=CUSTOMER_KEY, order_col: str = LOAD
     """Rows held back from the current table, with a ``reason``.
 
     ``missing_key``: no customer id.  ``conflict``: one of the disagreeing latest
-    rows of a key.  Keeping the conflicting rows lets a later merge re-judge the
+    rows of a key.  Keeping the conflicting rows lets a later merge re-evaluate the
     key, so merging batches stays order-independent.
     """
     keyless = raw.where(F.col("customer_id").isNull()).withColumn("reason", F.lit("missing_key"))

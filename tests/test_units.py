@@ -195,6 +195,7 @@ def test_token_table_entries(spark):
 
 
 def test_restore_removes_every_marker(spark):
+    # A made-up store listing: one key's history, a repeated page row, and a key differing in case.
     ts = dt.datetime
     rows = [
         ("b", "segments/labels/k", "v1", False, False, ts(2024, 1, 1), 10, "e1"),
@@ -231,6 +232,7 @@ def test_current_profiles_rules(spark):
 
 
 def test_view_copies_keep_first_delivery(spark):
+    # Made-up deliveries: a late copy, a revised row and a keyless row.
     t1, t2 = dt.datetime(2025, 4, 1), dt.datetime(2025, 6, 1)
     views = spark.createDataFrame(
         [(1, "a", 60.0, t2), (1, "a", 60.0, t1), (1, "a", 61.0, t2), (None, "a", 60.0, t1)],
