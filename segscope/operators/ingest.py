@@ -24,7 +24,7 @@ from segscope.spec import CUSTOMER_KEY, GROUP_KEYS
 LOADED_AT = "loaded_at"
 
 
-def _latest_rows(df: DataFrame, key, order_col: str) -> DataFrame:
+def latest_rows(df: DataFrame, key, order_col: str) -> DataFrame:
     """Rows of each key at its latest ``order_col``, with a conflict flag.
 
     ``_conflict`` is true when the latest rows of the key are not all equal
@@ -52,7 +52,7 @@ def current_profiles(
     is trimmed and upper-cased when ``normalize_country``.
     """
     keyed = raw.where(F.col("customer_id").isNotNull())
-    latest = _latest_rows(keyed, list(key), order_col)
+    latest = latest_rows(keyed, list(key), order_col)
     out = latest.where(F.col("_first") & ~F.col("_conflict")).drop("_rank", "_first", "_conflict")
     if normalize_country and "country_code" in out.columns:
         out = out.withColumn("country_code", trimmed_upper("country_code"))
@@ -67,7 +67,7 @@ def quarantined_profiles(raw: DataFrame, key=CUSTOMER_KEY, order_col: str = LOAD
     key, so merging batches stays order-independent.
     """
     keyless = raw.where(F.col("customer_id").isNull()).withColumn("reason", F.lit("missing_key"))
-    latest = _latest_rows(raw.where(F.col("customer_id").isNotNull()), list(key), order_col)
+    latest = latest_rows(raw.where(F.col("customer_id").isNotNull()), list(key), order_col)
     conflicts = (
         latest.where(F.col("_conflict"))
         .drop("_rank", "_first", "_conflict")

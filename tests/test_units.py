@@ -303,3 +303,36 @@ def test_single_file_export_replaces_and_cleans(spark, scratch):
     assert os.listdir(folder) == ["one.csv"] or sorted(os.listdir(folder)) == [".one.csv.crc", "one.csv"]
     with open(target) as fh:
         assert len(fh.read().strip().splitlines()) == 50
+
+
+def test_profile_merges_are_order_independent_and_rerun_safe(spark, scratch, data_dir):
+    from segscope.plans import ingest as ig
+    from segscope.sources import tables as tb
+
+    raw = tb.read_table(spark, os.path.join(data_dir, "sf0.001"), tb.PROFILES)
+    early = raw.where(F.col("loaded_at") < F.lit(dt.datetime(2025, 8, 1)))
+    late = raw.where(F.col("loaded_at") >= F.lit(dt.datetime(2025, 8, 1)))
+    results = []
+    for name, order in (("forward", [early, late, late]), ("backward", [late, early])):
+        folder = os.path.join(scratch, f"profile_store_{name}")
+        for i, part in enumerate(order):
+            ig.ingest_profile_batch(spark, part, folder, f"b{i}")
+        results.append(sorted(map(tuple, ig.read_current_profiles(spark, folder).select(
+            "marketplace_id", "period_end", "customer_id", "minutes_viewed", "country_code").collect()),
+            key=str))
+    expected = sorted(map(tuple, current_profiles(raw).select(
+        "marketplace_id", "period_end", "customer_id", "minutes_viewed", "country_code").collect()), key=str)
+    assert len(expected) > 0
+    assert [str(r) for r in results[0]] == [str(r) for r in expected]
+    assert [str(r) for r in results[1]] == [str(r) for r in expected]
+
+
+def test_view_merges_are_rerun_safe(spark, scratch, data_dir):
+    from segscope.plans import ingest as ig
+    from segscope.sources import tables as tb
+
+    raw = tb.read_table(spark, os.path.join(data_dir, "sf0.001"), tb.VIEWS)
+    folder = os.path.join(scratch, "view_store")
+    for i in range(2):
+        ig.ingest_view_batch(spark, raw, folder, f"b{i}")
+    assert ig.read_views(spark, folder).count() == dedupe_views(raw).count()
