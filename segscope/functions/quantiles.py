@@ -74,25 +74,73 @@ def _stacked_values(df: DataFrame, group_cols, value_cols) -> DataFrame:
     return stacked.where(F.col("_e").isNotNull()).select(*group_cols, "_e._col", "_e._v")
 
 
+# Groups with at most this many present values use Spark's percentile_disc,
+# which holds a group's distinct values (with counts) in one task.
+IN_TASK_GROUP_LIMIT = 500_000
+
+
+def in_task_quantiles_long(stacked: DataFrame, group_cols, probs: dict[str, float]) -> DataFrame:
+    """Exact lower quantiles with ``percentile_disc``; only for groups of checked size."""
+    g = [*group_cols, "_col"]
+    aggs = [
+        F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY _v)").alias(name)
+        for name, p in probs.items()
+    ]
+    out = stacked.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), *aggs)
+    return out.withColumnRenamed("_col", "column")
+
+
 def exact_quantiles_long(
     df: DataFrame,
     group_cols,
     value_cols,
     probs: dict[str, float],
     num_partitions: int | None = None,
+    in_task_limit: int = IN_TASK_GROUP_LIMIT,
 ) -> DataFrame:
     """Exact lower quantiles of several columns in one pass.
 
     Returns one row per group and value column with at least one present value:
     the group columns, ``column``, ``n`` (present values) and one double column
     per entry of ``probs``.  NULL and NaN are ignored.
+
+    Group sizes are counted first.  Groups of at most ``in_task_limit`` values
+    are answered by ``percentile_disc`` in one aggregate; larger groups (or all
+    groups, when there are too many to list) go through the distributed rank,
+    which never gathers a group in one task.
+    """
+    g = [*group_cols, "_col"]
+    stacked = _stacked_values(df, list(group_cols), list(value_cols))
+    sizes = as_local(stacked.groupBy(*g).agg(F.count(F.lit(1)).alias("_size")))
+    if sizes is None:
+        return ranked_quantiles_long(stacked, group_cols, probs, num_partitions)
+    biggest = sizes.agg(F.max("_size")).collect()[0][0] or 0
+    if biggest <= in_task_limit:
+        return in_task_quantiles_long(stacked, group_cols, probs)
+    big = F.broadcast(sizes.where(F.col("_size") > in_task_limit).drop("_size"))
+    small = F.broadcast(sizes.where(F.col("_size") <= in_task_limit).drop("_size"))
+    ranked = ranked_quantiles_long(join_on_keys(stacked, big, g, "left_semi"), group_cols, probs, num_partitions)
+    quick = in_task_quantiles_long(join_on_keys(stacked, small, g, "left_semi"), group_cols, probs)
+    return ranked.unionByName(quick)
+
+
+def ranked_quantiles_long(
+    stacked: DataFrame,
+    group_cols,
+    probs: dict[str, float],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Exact lower quantiles by distributed rank, for groups of any size.
+
+    ``stacked`` holds (group..., _col, _v) rows of present values.  Output as
+    :func:`exact_quantiles_long`.
     """
     g = [*group_cols, "_col"]
-    spark = df.sparkSession
+    spark = stacked.sparkSession
     parts_n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     counted = (
-        _stacked_values(df, list(group_cols), list(value_cols))
+        stacked
         .groupBy(*g, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )

@@ -29,15 +29,23 @@ def latest_rows(df: DataFrame, key, order_col: str) -> DataFrame:
 
     ``_conflict`` is true when the latest rows of the key are not all equal
     (NULL equals NULL and NaN equals NaN here); ``_first`` marks one row per key.
+    Rows are compared as whole structs only for keys with several latest rows,
+    which are few, so the common single-row key costs one count.
     """
     others = [c for c in df.columns if c not in key]
     by_key = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
     whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = df.withColumn("_rank", F.rank().over(by_key)).where(F.col("_rank") == 1)
-    row = F.struct(*others)
+    ranked = (
+        df.withColumn("_rank", F.rank().over(by_key))
+        .where(F.col("_rank") == 1)
+        .withColumn("_tied", F.count(F.lit(1)).over(whole))
+    )
+    row = F.when(F.col("_tied") > 1, F.struct(*others))
+    differ = ~(F.min(row).over(whole).eqNullSafe(F.max(row).over(whole)))
     return ranked.select(
         *df.columns,
-        (~F.min(row).over(whole).eqNullSafe(F.max(row).over(whole))).alias("_conflict"),
+        "_rank",
+        ((F.col("_tied") > 1) & differ).alias("_conflict"),
         (F.row_number().over(by_key) == 1).alias("_first"),
     )
 

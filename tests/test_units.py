@@ -248,10 +248,11 @@ def test_exact_quantiles_match_numpy_and_ignore_partitioning(spark):
     df = spark.createDataFrame(vals, "g string, v double")
     probs = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
     results = []
-    for parts in (3, 16):
-        out = {r.g: r for r in qt.exact_quantiles(df, ["g"], "v", probs, num_partitions=parts).collect()}
-        results.append({g: (r.n, r.q1, r.q2, r.q3) for g, r in out.items()})
-    assert results[0] == results[1]
+    # In-task path, distributed rank on two partitionings, and a mix of both.
+    for parts, limit in ((None, 10**6), (3, 0), (16, 0), (5, 100)):
+        out = qt.exact_quantiles_long(df, ["g"], ["v"], probs, num_partitions=parts, in_task_limit=limit).collect()
+        results.append({r.g: (r.n, r.q1, r.q2, r.q3) for r in out})
+    assert all(r == results[0] for r in results)
     for g in ("hot", "cold"):
         xs = np.sort([v for k, v in vals if k == g and v is not None and not math.isnan(v)])
         want = tuple(xs[math.ceil(p * len(xs)) - 1] for p in (0.25, 0.5, 0.75))
