@@ -11,7 +11,7 @@ from segscope.functions.joins import join_small
 from segscope.plans.context import SegmentationRun
 from segscope.sources import tables as tb
 from segscope.sources.delimited import (
-    output_root,
+    job_folder,
     read_delimited,
     write_partitioned,
     write_single_csv,
@@ -42,7 +42,7 @@ def label_snapshot_single_file(
     """Export one market-quarter snapshot as one CSV file and read it back."""
     end = dt.date.fromisoformat(period_end)
     run = SegmentationRun(spark, root, markets=[marketplace_id], period_ends=[end])
-    folder = out_dir or f"{output_root(spark)}/label_snapshots"
+    folder = out_dir or job_folder(spark, "label_snapshots", root)
     path = export_snapshot(run.snapshot, f"{folder}/{snapshot_file_name(marketplace_id, end)}")
     return read_snapshot_file(spark, path)
 

@@ -40,7 +40,7 @@ from segscope.plans.exports import export_snapshot, snapshot_file_name
 from segscope.plans.reports import dashboard_of
 from segscope.plans.scoring import stamp_assignments
 from segscope.sources import tables as tb
-from segscope.sources.delimited import TEXT_OPTIONS, output_root, path_exists, write_partitioned
+from segscope.sources.delimited import TEXT_OPTIONS, job_folder, path_exists, write_partitioned
 from segscope.spec import GROUP_KEYS, HISTORY_YEARS, REFRESH_MONTHS
 
 PARTS = list(GROUP_KEYS)
@@ -99,32 +99,42 @@ def run_months(run: SegmentationRun) -> int:
     return getattr(run, "months", REFRESH_MONTHS)
 
 
-def write_refresh(run: SegmentationRun, out_dir: str, single_files: bool = False) -> None:
-    """Write every output of the run's market-quarters, then record them as finished."""
+def write_refresh(
+    run: SegmentationRun, out_dir: str, single_files: bool = False, only_ends=None
+) -> None:
+    """Write every output of the run's market-quarters, then record them as finished.
+
+    With ``only_ends``, the run may compute more quarters (a previous quarter
+    for the transitions) but writes the outputs of these quarter ends only.
+    """
+
+    def scope(df: DataFrame) -> DataFrame:
+        return df if only_ends is None else df.where(F.col("period_end").isin(list(only_ends)))
+
     for axis, scores in run.scores.items():
         table = scores.select(
             "marketplace_id", "period_end", "customer_id", "cluster_id", "is_high_streamer", "distance", "probability"
         )
-        write_partitioned(table, f"{out_dir}/scores/axis={axis}", PARTS)
+        write_partitioned(scope(table), f"{out_dir}/scores/axis={axis}", PARTS)
     assignments = stamp_assignments(run.assigned).withColumn("period_end", F.col("profile_end"))
-    write_partitioned(assignments, f"{out_dir}/assignments", PARTS)
-    write_partitioned(run.snapshot, f"{out_dir}/snapshots", PARTS)
+    write_partitioned(scope(assignments), f"{out_dir}/assignments", PARTS)
+    write_partitioned(scope(run.snapshot), f"{out_dir}/snapshots", PARTS)
     if single_files:
-        for row in run.snapshot.select(*PARTS).distinct().collect():
+        for row in scope(run.snapshot).select(*PARTS).distinct().collect():
             one = run.snapshot.where(
                 (F.col("marketplace_id") == row["marketplace_id"]) & (F.col("period_end") == row["period_end"])
             )
             name = snapshot_file_name(row["marketplace_id"], row["period_end"])
             export_snapshot(one, f"{out_dir}/snapshot_files/{name}")
-    probs = transitions_for(run, out_dir)
+    probs = scope(transitions_for(run, out_dir))
     write_partitioned(probs, f"{out_dir}/transitions", PARTS)
     matrix = tr.transition_matrix(probs, extra_keys=("prev_period_end", "period_end"))
     _write_csv_partitioned(matrix.withColumn("cells", F.to_json("cells")), f"{out_dir}/transition_matrices")
     views = ti.viewing_rows(run.scoped(run.table(tb.VIEWS)))
     ranked = ti.rank_titles(ti.title_stats(ti.label_views(views, run.assigned)))
-    _write_csv_partitioned(ti.top_titles(ranked), f"{out_dir}/top_titles")
-    _write_csv_partitioned(dashboard_of(run, keep_keys=True), f"{out_dir}/dashboard")
-    done = run.assigned.select(*PARTS).distinct().withColumn("finished_at", F.current_timestamp())
+    _write_csv_partitioned(scope(ti.top_titles(ranked)), f"{out_dir}/top_titles")
+    _write_csv_partitioned(scope(dashboard_of(run, keep_keys=True)), f"{out_dir}/dashboard")
+    done = scope(run.assigned).select(*PARTS).distinct().withColumn("finished_at", F.current_timestamp())
     write_partitioned(done, f"{out_dir}/_progress", PARTS)
 
 
@@ -144,21 +154,11 @@ def segment_refresh(
     """
     end_date = dt.date.fromisoformat(end)
     prev = previous_period_end(end_date, months)
-    out_dir = out_dir or f"{output_root(spark)}/refresh"
-    have_prev = (
-        tb.read_table(spark, root, tb.PROFILES)
-        .where((F.col("marketplace_id") == marketplace_id) & (F.col("period_end") == F.lit(prev)))
-        .limit(1)
-        .count()
-        > 0
-    )
-    if have_prev:
-        base = SegmentationRun(spark, root, markets=[marketplace_id], period_ends=[prev])
-        write_partitioned(base.snapshot, f"{out_dir}/snapshots", PARTS)
-    run = SegmentationRun(spark, root, markets=[marketplace_id], period_ends=[end_date])
+    out_dir = out_dir or job_folder(spark, "refresh", root)
+    run = SegmentationRun(spark, root, markets=[marketplace_id], period_ends=[prev, end_date])
     run.months = months
-    write_refresh(run, out_dir, single_files=True)
-    return run.snapshot
+    write_refresh(run, out_dir, single_files=True, only_ends=[end_date])
+    return run.snapshot.where(F.col("period_end") == F.lit(end_date))
 
 
 def refresh_summary(run: SegmentationRun) -> DataFrame:
@@ -179,15 +179,21 @@ def refresh_summary(run: SegmentationRun) -> DataFrame:
 def refresh_all_markets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Refresh every market and quarter of the profile table; one summary row per run.
 
-    Market-quarters already recorded as finished are not recomputed.  Quarters
-    run in date order, so each one reads the previous quarter's written snapshot.
+    All unfinished market-quarters are computed in one run, so every quarter's
+    previous snapshot is computed alongside it (or read from the written
+    snapshots, or from the stored history before the first profiled quarter).
+    Market-quarters already recorded as finished are not recomputed.
     """
-    out_dir = out_dir or f"{output_root(spark)}/refresh_all"
+    out_dir = out_dir or job_folder(spark, "refresh_all", root)
     profiles = tb.read_table(spark, root, tb.PROFILES)
     groups = profiles.select(*PARTS).distinct()
     done = finished(spark, out_dir)
     todo = groups if done is None else groups.join(done.select(*PARTS), PARTS, "left_anti")
-    for end in sorted({r["period_end"] for r in todo.select("period_end").distinct().collect()}):
-        markets = [r["marketplace_id"] for r in todo.where(F.col("period_end") == F.lit(end)).collect()]
-        write_refresh(SegmentationRun(spark, root, markets=markets, period_ends=[end]), out_dir)
+    pending = todo.collect()
+    if pending:
+        markets = sorted({r["marketplace_id"] for r in pending})
+        ends = sorted({r["period_end"] for r in pending})
+        run = SegmentationRun(spark, root, markets=markets, period_ends=ends)
+        write_refresh(run, out_dir)
+        run.release()
     return refresh_summary(SegmentationRun(spark, root))

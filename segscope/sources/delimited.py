@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,3 +130,13 @@ def output_root(spark: SparkSession) -> str:
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/segscope_outputs"
+
+
+def job_folder(spark: SparkSession, job: str, root: str) -> str:
+    """Default output folder of ``job`` over the tables in ``root``.
+
+    Outputs of different inputs never share a folder, so progress records of
+    one input cannot make a job skip work on another.
+    """
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}/{digest}"
