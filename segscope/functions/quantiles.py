@@ -46,7 +46,7 @@ def join_on_keys(
         if local is not None:
             right = F.broadcast(local)
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        raise ValueError("join_on_keys needs at least one key")
     r = right
     renamed = {k: f"__r_{k}" for k in keys}
     for k, nk in renamed.items():

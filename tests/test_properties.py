@@ -57,3 +57,41 @@ def test_scoring_adds_no_shuffle_after_ingest(run):
     shuffles = [line for line in executed.splitlines() if "Exchange hashpartitioning" in line]
     # The only hash shuffle is the one that groups deliveries by customer key.
     assert shuffles and all("customer_id" in line for line in shuffles), plan
+
+
+def _within_rank_bound(values, got, q):
+    xs = sorted(values)
+    n = len(xs)
+    target = max(1, -(-int(q * 1000000) * n // 1000000))
+    lo = sum(1 for x in xs if x < got) + 1
+    hi = sum(1 for x in xs if x <= got)
+    slack = 0.001 * n + 1
+    return got in xs and (lo - slack <= target <= hi + slack)
+
+
+def test_approximate_summary_keeps_rank_bound(spark, run):
+    from segscope.plans import reports
+
+    own = {}
+    for r in run.own.collect():
+        own.setdefault((r.marketplace_id, r.period_end, r.axis, r.segment_id, r.is_high_streamer), []).append(r.p)
+    approx = reports.five_number_summary_approx(spark, data_root("sf0.01")).collect()
+    assert approx
+    for r in approx:
+        values = own[(r.marketplace_id, r.period_end, r.axis, r.segment_id, r.is_high_streamer)]
+        assert r.customers == len(values) and r.p_min == min(values) and r.p_max == max(values)
+        for name, q in (("q1", 0.25), ("q2", 0.5), ("q3", 0.75)):
+            assert _within_rank_bound(values, r[name], q), (name, r)
+
+
+def test_approximate_medians_keep_rank_bound(spark):
+    from segscope.operators import features as feat
+    from segscope.plans.prepare import profile_medians_approx
+
+    run = SegmentationRun(spark, data_root("sf0.01"))
+    values = {}
+    for r in run.current.select("marketplace_id", "period_end", "minutes_viewed").collect():
+        if r.minutes_viewed is not None and r.minutes_viewed == r.minutes_viewed:
+            values.setdefault((r.marketplace_id, r.period_end), []).append(r.minutes_viewed)
+    rows = profile_medians_approx(spark, data_root("sf0.01")).collect()
+    assert rows and all(_within_rank_bound(values[(r.marketplace_id, r.period_end)], r.median_minutes, 0.5) for r in rows)
