@@ -22,7 +22,6 @@ from segscope.spec import (
     CUSTOMER_KEY,
     DASHBOARD_LABELS,
     DASHBOARD_METRICS,
-    DASHBOARD_SHARES,
     GROUP_KEYS,
     RATE,
     SHARE_COLUMNS,
