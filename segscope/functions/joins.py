@@ -49,6 +49,11 @@ def join_small(
     return big.join(small, on, how)
 
 
+# Persisted intermediates kept at once; older ones are released.
+MAX_PERSISTED = 24
+_persisted: list[DataFrame] = []
+
+
 def persist_fresh(df: DataFrame) -> DataFrame:
     """Persist ``df`` under a plan no other query can match.
 
@@ -57,6 +62,14 @@ def persist_fresh(df: DataFrame) -> DataFrame:
     between (a streaming sink appends batch after batch), so every persisted
     intermediate carries a unique literal in its plan: it is reused by the
     queries built on it, and never by an unrelated one.
+
+    Only the most recent ``MAX_PERSISTED`` stay cached, so a long session does
+    not fill executor memory or slow every plan's cache lookup; a query that
+    still reads a released table recomputes it.
     """
     tag = uuid.uuid4().hex
-    return df.withColumn("__cache_tag", F.lit(tag)).drop("__cache_tag").persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.withColumn("__cache_tag", F.lit(tag)).drop("__cache_tag").persist(StorageLevel.MEMORY_AND_DISK)
+    _persisted.append(out)
+    while len(_persisted) > MAX_PERSISTED:
+        _persisted.pop(0).unpersist()
+    return out

@@ -75,6 +75,19 @@ def label_history_upsert(spark: SparkSession, root: str) -> DataFrame:
     return merge_label_history(base, run.snapshot)
 
 
+def read_snapshot(spark: SparkSession, table_path: str, marketplace_id: int, period_end) -> DataFrame:
+    """One market-quarter of a partitioned snapshot table.
+
+    The filter is on the partition columns, so only that partition's files are
+    listed and read.
+    """
+    end = period_end if isinstance(period_end, dt.date) else dt.date.fromisoformat(str(period_end))
+    table = spark.read.parquet(table_path)
+    return table.where((F.col("marketplace_id") == marketplace_id) & (F.col("period_end") == F.lit(end))).select(
+        *SNAPSHOT_COLUMNS
+    )
+
+
 def snapshot_of(run: SegmentationRun, marketplace_id: int, period_end: dt.date) -> DataFrame:
     return run.snapshot.where(
         (F.col("marketplace_id") == marketplace_id) & (F.col("period_end") == F.lit(period_end))

@@ -337,3 +337,24 @@ def test_view_merges_are_rerun_safe(spark, scratch, data_dir):
     for i in range(2):
         ig.ingest_view_batch(spark, raw, folder, f"b{i}")
     assert ig.read_views(spark, folder).count() == dedupe_views(raw).count()
+
+
+def test_snapshot_table_upsert_and_partition_read(spark, scratch):
+    from segscope.plans import exports as ex
+    from segscope.spec import SNAPSHOT_SCHEMA
+
+    # Made-up snapshot rows for two quarters of one market.
+    q1, q2 = dt.date(2025, 3, 31), dt.date(2025, 6, 30)
+    rows = [(7, "US", i, 701, 751, 1, 2, 3, q) for i, q in ((1, q1), (2, q1), (3, q2))]
+    first = spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
+    table = os.path.join(scratch, "label_history_table")
+    ex.upsert_label_history(first, table)
+    replacement = spark.createDataFrame([(7, "US", 9, 702, 752, 0, 1, 1, q2)], SNAPSHOT_SCHEMA)
+    for _ in range(2):
+        ex.upsert_label_history(replacement, table)
+    stored = ex.read_label_history(spark, table)
+    assert sorted(r.customer_id for r in stored.collect()) == [1, 2, 9]
+    part = ex.read_snapshot(spark, table, 7, "2025-03-31")
+    assert sorted(r.customer_id for r in part.collect()) == [1, 2]
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
