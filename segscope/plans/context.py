@@ -22,7 +22,7 @@ from segscope.operators import scoring as sc
 from segscope.operators.ingest import current_profiles
 from segscope.session import tune_for_wide_plans
 from segscope.sources import tables as tb
-from segscope.spec import AXES, CUSTOMER_KEY, DEFAULT_PREP, PrepSpec
+from segscope.spec import AXES, CUSTOMER_KEY, DEFAULT_PREP, HISTORY_YEARS, REFRESH_MONTHS, PrepSpec
 
 COHORT = "is_high_streamer"
 CENTROID_TABLES = {"genre": tb.GENRE_CENTROIDS, "habit": tb.HABIT_CENTROIDS}
@@ -45,6 +45,8 @@ class SegmentationRun:
         spec: PrepSpec = DEFAULT_PREP,
         exact_quantiles: bool = True,
         profiles: DataFrame | None = None,
+        months: int = REFRESH_MONTHS,
+        years: int = HISTORY_YEARS,
     ):
         tune_for_wide_plans(spark)
         self.spark = spark
@@ -55,6 +57,8 @@ class SegmentationRun:
         self.spec = spec
         self.exact = exact_quantiles
         self._profiles = profiles
+        self.months = months
+        self.years = years
 
     def table(self, name: str) -> DataFrame:
         return tb.read_table(self.spark, self.root, name)

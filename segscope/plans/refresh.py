@@ -82,7 +82,7 @@ def transitions_for(run: SegmentationRun, out_dir: str) -> DataFrame:
     # Only pairs that end in a quarter of this run, each with its true previous quarter.
     ends = sorted(run.period_ends or [r[0] for r in run.raw_profiles.select("period_end").distinct().collect()])
     wanted = run.spark.createDataFrame(
-        [(previous_period_end(e, run_months(run)), e) for e in ends], "prev_period_end date, period_end date"
+        [(previous_period_end(e, run.months), e) for e in ends], "prev_period_end date, period_end date"
     )
     keep = labels.join(
         F.broadcast(wanted.select(F.col("prev_period_end").alias("period_end")).union(wanted.select("period_end"))
@@ -95,10 +95,6 @@ def transitions_for(run: SegmentationRun, out_dir: str) -> DataFrame:
     return tr.transition_probabilities(tr.transition_counts(aligned, keys), keys)
 
 
-def run_months(run: SegmentationRun) -> int:
-    return getattr(run, "months", REFRESH_MONTHS)
-
-
 def write_refresh(
     run: SegmentationRun, out_dir: str, single_files: bool = False, only_ends=None
 ) -> None:
@@ -116,7 +112,7 @@ def write_refresh(
             "marketplace_id", "period_end", "customer_id", "cluster_id", "is_high_streamer", "distance", "probability"
         )
         write_partitioned(scope(table), f"{out_dir}/scores/axis={axis}", PARTS)
-    assignments = stamp_assignments(run.assigned).withColumn("period_end", F.col("profile_end"))
+    assignments = stamp_assignments(run.assigned, run.years).withColumn("period_end", F.col("profile_end"))
     write_partitioned(scope(assignments), f"{out_dir}/assignments", PARTS)
     write_partitioned(scope(run.snapshot), f"{out_dir}/snapshots", PARTS)
     if single_files:
@@ -155,8 +151,9 @@ def segment_refresh(
     end_date = dt.date.fromisoformat(end)
     prev = previous_period_end(end_date, months)
     out_dir = out_dir or job_folder(spark, "refresh", root)
-    run = SegmentationRun(spark, root, markets=[marketplace_id], period_ends=[prev, end_date])
-    run.months = months
+    run = SegmentationRun(
+        spark, root, markets=[marketplace_id], period_ends=[prev, end_date], months=months, years=years
+    )
     write_refresh(run, out_dir, single_files=True, only_ends=[end_date])
     return run.snapshot.where(F.col("period_end") == F.lit(end_date))
 

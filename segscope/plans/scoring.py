@@ -17,12 +17,12 @@ from segscope.functions.dates import window_start
 from segscope.functions.joins import join_small
 from segscope.operators import scoring as sc
 from segscope.plans.context import SegmentationRun
-from segscope.spec import AXES, CUSTOMER_KEY, GENRE_AXIS
+from segscope.spec import AXES, CUSTOMER_KEY, GENRE_AXIS, HISTORY_YEARS
 
 COHORT = "is_high_streamer"
 
 
-def stamp_assignments(assigned: DataFrame) -> DataFrame:
+def stamp_assignments(assigned: DataFrame, years: int = HISTORY_YEARS) -> DataFrame:
     """Adds the profile window and orders the columns of the assignment table."""
     return assigned.select(
         "marketplace_id",
@@ -31,7 +31,7 @@ def stamp_assignments(assigned: DataFrame) -> DataFrame:
         "segment_habit_id",
         "segment_genre_id",
         F.col(COHORT).cast("int").alias(COHORT),
-        window_start(F.col("period_end")).alias("profile_begin"),
+        window_start(F.col("period_end"), years).alias("profile_begin"),
         F.col("period_end").alias("profile_end"),
     )
 
