@@ -20,6 +20,8 @@ DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Plan graphs of ~90-column queries are large; keep few finished ones on the driver.
+    "spark.sql.ui.retainedExecutions": "50",
 }
 
 # Profiles are about ninety columns wide and preparation filters on all of them;
