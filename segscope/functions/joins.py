@@ -50,7 +50,7 @@ def join_small(
 
 
 # Persisted intermediates kept at once; older ones are released.
-MAX_PERSISTED = 24
+MAX_PERSISTED = 8
 _persisted: list[DataFrame] = []
 
 
