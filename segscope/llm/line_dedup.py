@@ -1,9 +1,13 @@
 """Repeated lines across documents, by an exact set-similarity join on DataFrame operations alone.
 
-A line is the set of its five-word shingles.  With shingles in one global order, the rarest
+A line is the bag of its five-word shingles.  With shingles in one global order, the rarest
 first, two lines of Jaccard similarity 0.8 must share a shingle within a short prefix of both.
 Prefixes are joined, pairs that cannot reach the similarity by their lengths or by where the
 shared shingle stands are filtered in the join, and what is left is verified in full.
+
+Rarity is judged by the length of a shingle's first word, as long words are rare in every
+language.  Any order gives the same result, and counting all words first would cost more than
+the join it is to speed up.
 """
 
 from __future__ import annotations
@@ -15,100 +19,120 @@ from segscope.llm.storage import settled, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BUCKETS = 1 << 16
-HASH_BITS = 57
+PLACE_BITS = 24
+LONGEST_WORD = 63
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(F.lower(line), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-
-
-def _common_words(docs: DataFrame) -> DataFrame:
-    """One row: how common the words of each hash bucket are, as a power of two, over all texts."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("w"))
-    seen = words.groupBy(F.pmod(F.xxhash64("w"), F.lit(BUCKETS)).cast("int").alias("bucket")).agg(F.count("*").alias("n"))
-    each = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(seen, "bucket", "left")
-    power = F.coalesce(F.floor(F.log2("n")), F.lit(0)).cast("long")
-    return each.agg(F.transform(F.sort_array(F.collect_list(F.struct("bucket", power.alias("power")))), lambda b: b["power"]).alias("common"))
-
-
-def _shingles(words: Column, common: Column) -> Column:
-    """The set of shingles as longs that sort by rarity: how common the rarest word is, then a hash."""
-    rank = F.transform(words, lambda w: F.get(common, F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")))
-    low = F.lit((1 << HASH_BITS) - 1)
-    made = F.transform(
-        F.slice(words, 1, F.size(words) - (SHINGLE_WORDS - 1)),
-        lambda w, i: F.shiftleft(F.array_min(F.slice(rank, i + 1, SHINGLE_WORDS)), HASH_BITS).bitwiseOR(
-            F.xxhash64(F.slice(words, i + 1, SHINGLE_WORDS)).bitwiseAND(low)
-        ),
-    )
-    return F.sort_array(F.array_distinct(made))
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _needed(a: Column, b: Column) -> Column:
-    """Shingles that sets of sizes ``a`` and ``b`` must share."""
+    """Shingles that bags of sizes ``a`` and ``b`` must share."""
     return F.ceil((a + b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
 
 
-def _lines(docs: DataFrame, common: DataFrame) -> DataFrame:
-    """(doc, id, line, kind, shingles) of all lines with SHINGLE_WORDS words or more; equal sets are of one kind."""
-    rows = docs.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("line", "body")).select("doc", "id", "line", _words(F.col("body")).alias("words"))
-    rows = rows.where(F.size("words") >= SHINGLE_WORDS).withColumn("common", common.scalar())
-    rows = rows.select("doc", "id", "line", _shingles(F.col("words"), F.col("common")).alias("shingles"))
-    return rows.withColumn("kind", F.xxhash64("shingles"))
+def _prefixes(rows: DataFrame) -> DataFrame:
+    """(doc, id, line, kind, size, prefix) of all lines with SHINGLE_WORDS words or more; equal lines are of one kind.
+
+    ``prefix`` holds the rarest shingles and, for each, how many of the line come before it.
+    """
+    lines = rows.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("line", "body")).select("doc", "id", "line", _words(F.col("body")).alias("words"))
+    # A word's order: rare (long) words first, then by hash, then by place in the line.
+    place = (1 << PLACE_BITS) - 1
+    order = F.transform(
+        "words",
+        lambda w, i: F.shiftleft(LONGEST_WORD - F.least(F.length(w), F.lit(LONGEST_WORD)).cast("long"), 57)
+        .bitwiseOR(F.xxhash64(w).bitwiseAND(F.lit((1 << 57) - 1 - place)))
+        .bitwiseOR(i.cast("long")),
+    )
+    lines = lines.where(F.size("words") >= SHINGLE_WORDS).select(
+        "doc", "id", "line", "words", (F.size("words") - (SHINGLE_WORDS - 1)).alias("size"), F.xxhash64("words").alias("kind"), order.alias("order")
+    )
+    length = (F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-9) + 1).cast("int")
+    lines = lines.withColumn("order", F.sort_array(F.slice("order", 1, F.col("size")))).withColumn("length", length)
+    # Shingles that start with the same word are in no order of their own: all of them belong to the prefix, at one place.
+    end = F.get("order", F.col("length") - 1).bitwiseOR(F.lit(place))
+    lines = lines.withColumn("head", F.when(F.get("order", "length") > end, F.slice("order", 1, F.col("length"))).otherwise(F.filter("order", lambda v: v <= end)))
+    head = F.transform("head", lambda v: F.shiftright(v, PLACE_BITS))
+    lines = lines.withColumn("starts", head)
+    prefix = F.transform(
+        "head",
+        lambda v, i: F.struct(
+            F.xxhash64(F.slice("words", v.bitwiseAND(F.lit(place)).cast("int") + 1, SHINGLE_WORDS)).alias("shingle"),
+            (F.array_position("starts", F.get("starts", i)) - 1).cast("int").alias("before"),
+        ),
+    )
+    return lines.select("doc", "id", "line", "kind", "size", F.array_distinct(prefix).alias("prefix"))
 
 
-def _similar(kinds: DataFrame, lines: DataFrame) -> DataFrame:
-    """(a, b): pairs of kinds whose Jaccard similarity is at least SIMILARITY."""
-    entries = kinds.select("kind", "size", F.posexplode("prefix").alias("place", "shingle"))
-    a = entries.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("kind", "size", "place")))
-    b = entries.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("kind", "size", "place")))
-    reach = 1 + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) - 1
+def _candidates(kinds: DataFrame) -> DataFrame:
+    """(a, b): pairs of kinds that share a prefix shingle and may reach SIMILARITY."""
+    entries = kinds.select("kind", "size", F.inline("prefix"))
+    a = entries.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("kind", "size", "before")))
+    b = entries.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("kind", "size", "before")))
+    reach = F.least(F.col("size_a") - F.col("before_a"), F.col("size_b") - F.col("before_b"))
     near = (
         (F.col("kind_a") < F.col("kind_b"))
         & (F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b"))
         & (reach >= _needed(F.col("size_a"), F.col("size_b")))
     )
-    pairs = settled(a.join(b, "shingle").where(near).select(F.col("kind_a").alias("a"), F.col("kind_b").alias("b")).distinct())
-    wanted = pairs.select(F.col("a").alias("kind")).union(pairs.select(F.col("b").alias("kind"))).distinct()
-    sets = stored(lines.select("kind", "shingles").join(wanted, "kind", "left_semi").dropDuplicates(["kind"]))
-    both = pairs.join(sets.select(F.col("kind").alias("a"), F.col("shingles").alias("of_a")), "a").join(
-        sets.select(F.col("kind").alias("b"), F.col("shingles").alias("of_b")), "b"
+    return a.join(b, "shingle").where(near).select(F.col("kind_a").alias("a"), F.col("kind_b").alias("b")).distinct()
+
+
+def _bags(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(kind, bag) of the lines that ``wanted`` (kind, doc, line) names: shingles, each repeat numbered."""
+    by_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct("line", "kind")).alias("wanted"))
+    lines = rows.join(by_doc, "doc").select(F.split("text", "\n").alias("lines"), F.inline("wanted"))
+    lines = lines.select("kind", _words(F.get("lines", "line")).alias("words"))
+    hashes = F.transform(F.slice("words", 1, F.size("words") - (SHINGLE_WORDS - 1)), lambda w, i: F.xxhash64(F.slice("words", i + 1, SHINGLE_WORDS)))
+    lines = lines.select("kind", F.sort_array(hashes).alias("sorted"))
+    first = F.filter(F.sequence(F.lit(0), F.size("sorted") - 1), lambda i: (i == 0) | (F.get("sorted", i) != F.get("sorted", i - 1)))
+    lines = lines.withColumn("first", first)
+    numbered = F.transform(
+        "first",
+        lambda at, n: F.transform(
+            F.sequence(F.lit(1), F.coalesce(F.get("first", n + 1), F.size("sorted")) - at), lambda repeat: F.xxhash64(F.get("sorted", at), repeat)
+        ),
     )
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(shared >= _needed(F.size("of_a"), F.size("of_b"))).select("a", "b")
+    return lines.select("kind", F.flatten(numbered).alias("bag"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that are similar to an earlier line of any document.
 
-    Earlier means a smaller id, or the same document further up.  Lines under five words always
-    stay, and so do all rows, even where every line goes.  Upper case counts as lower case.
-    Null texts stay null; rows that repeat an id and text are treated alike; all columns stay.
+    Earlier means a smaller id, or the same document further up.  Words are what blanks separate.
+    Lines under five words always stay, and so do all rows, even where every line goes.  Null
+    texts stay null; rows that repeat an id and text are treated alike; all columns stay.
     """
     key = F.xxhash64(F.col(id_col), F.col(text_col))
-    rows = docs.select(key.alias("doc"), F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    lines = _lines(rows, settled(_common_words(rows)))
-    size = F.size("shingles")
-    prefix = F.slice("shingles", 1, (size - F.ceil(size * SIMILARITY - 1e-9) + 1).cast("int"))
+    whole = docs.select(key.alias("doc"), F.col(text_col).alias("text"), F.struct(*(docs[f"`{c}`"].alias(f"c{n}") for n, c in enumerate(docs.columns) if c != text_col)).alias("row"))
+    rows = docs.select(key.alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kinds = stored(
-        lines.select("kind", "id", "doc", "line", size.alias("size"), prefix.alias("prefix"))
+        _prefixes(rows)
         .groupBy("kind")
         .agg(F.min(F.struct("id", "doc", "line")).alias("first"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
     )
     firsts = kinds.select("kind", "first")
-    pairs = _similar(kinds, lines)
-    ordered = pairs.join(firsts.select(F.col("kind").alias("a"), F.col("first").alias("at_a")), "a").join(
-        firsts.select(F.col("kind").alias("b"), F.col("first").alias("at_b")), "b"
+    pairs = settled(
+        _candidates(kinds)
+        .join(firsts.select(F.col("kind").alias("a"), F.col("first").alias("at_a")), "a")
+        .join(firsts.select(F.col("kind").alias("b"), F.col("first").alias("at_b")), "b")
+    )
+    ends = pairs.select(F.inline(F.array(F.struct(F.col("a").alias("kind"), "at_a.doc", "at_a.line"), F.struct(F.col("b").alias("kind"), F.col("at_b.doc"), F.col("at_b.line")))))
+    bags = settled(_bags(whole, ends.distinct()).dropDuplicates(["kind"]))
+    both = pairs.join(bags.select(F.col("kind").alias("a"), F.col("bag").alias("of_a")), "a").join(
+        bags.select(F.col("kind").alias("b"), F.col("bag").alias("of_b")), "b"
     )
-    later = ordered.select(F.when(F.col("at_a") < F.col("at_b"), F.col("b")).otherwise(F.col("a")).alias("kind")).distinct()
-    kept = firsts.join(later, "kind", "left_anti").groupBy("first.doc").agg(F.collect_list("first.line").alias("_kept"))
-
-    body = F.split(F.col(f"_row.{text_col}"), "\n")
-    places = F.sequence(F.lit(0), F.size("_lines") - 1)
-    long_lines = F.filter(places, lambda n: F.size(_words(F.get("_lines", n))) >= SHINGLE_WORDS)
-    stay = F.array_except(places, F.array_except(long_lines, F.coalesce("_kept", F.array().cast("array<int>"))))
-    text = F.array_join(F.transform(stay, lambda n: F.get("_lines", n)), "\n")
-    joined = docs.select(key.alias("doc"), F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row")).join(kept, "doc", "left")
-    joined = joined.withColumn("_lines", body)
-    return joined.select(*((text if c == text_col else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns))
+    similar = both.where(F.size(F.array_intersect("of_a", "of_b")) >= _needed(F.size("of_a"), F.size("of_b")))
+    later = similar.select(F.when(F.col("at_a") < F.col("at_b"), F.col("b")).otherwise(F.col("a")).alias("kind")).distinct()
+    kept = firsts.join(later, "kind", "left_anti").groupBy("first.doc").agg(F.collect_list("first.line").alias("kept"))
+
+    joined = whole.join(kept, "doc", "left").withColumn("lines", F.split("text", "\n"))
+    places = F.sequence(F.lit(0), F.size("lines") - 1)
+    long_lines = F.filter(places, lambda n: F.size(_words(F.get("lines", n))) >= SHINGLE_WORDS)
+    gone = F.array_except(long_lines, F.coalesce("kept", F.array().cast("array<int>")))
+    joined = joined.withColumn("gone", gone)
+    left = F.array_join(F.transform(F.array_except(places, F.col("gone")), lambda n: F.get("lines", n)), "\n")
+    text = F.when(F.size("gone") == 0, F.col("text")).otherwise(left)
+    return joined.select(*((text if c == text_col else F.col(f"row.c{n}")).alias(c) for n, c in enumerate(docs.columns)))
