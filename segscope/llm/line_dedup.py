@@ -15,12 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segscope.llm.storage import settled, stored
+from segscope.llm.storage import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 PLACE_BITS = 24
 LONGEST_WORD = 63
+BEFORE_BITS = 16
 
 
 def _words(line: Column) -> Column:
@@ -35,7 +36,8 @@ def _needed(a: Column, b: Column) -> Column:
 def _prefixes(rows: DataFrame) -> DataFrame:
     """(doc, id, line, kind, size, prefix) of all lines with SHINGLE_WORDS words or more; equal lines are of one kind.
 
-    ``prefix`` holds the rarest shingles and, for each, how many of the line come before it.
+    ``prefix`` holds the hashes of the rarest shingles; the low BEFORE_BITS of each say how many
+    shingles of the line come before it, or the largest number they hold.
     """
     lines = rows.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("line", "body")).select("doc", "id", "line", _words(F.col("body")).alias("words"))
     # A word's order: rare (long) words first, then by hash, then by place in the line.
@@ -56,19 +58,21 @@ def _prefixes(rows: DataFrame) -> DataFrame:
     lines = lines.withColumn("head", F.when(F.get("order", "length") > end, F.slice("order", 1, F.col("length"))).otherwise(F.filter("order", lambda v: v <= end)))
     head = F.transform("head", lambda v: F.shiftright(v, PLACE_BITS))
     lines = lines.withColumn("starts", head)
+    most = (1 << BEFORE_BITS) - 1
     prefix = F.transform(
         "head",
-        lambda v, i: F.struct(
-            F.xxhash64(F.slice("words", v.bitwiseAND(F.lit(place)).cast("int") + 1, SHINGLE_WORDS)).alias("shingle"),
-            (F.array_position("starts", F.get("starts", i)) - 1).cast("int").alias("before"),
-        ),
+        lambda v, i: F.xxhash64(F.slice("words", v.bitwiseAND(F.lit(place)).cast("int") + 1, SHINGLE_WORDS))
+        .bitwiseAND(F.lit(~most))
+        .bitwiseOR(F.least(F.array_position("starts", F.get("starts", i)) - 1, F.lit(most))),
     )
     return lines.select("doc", "id", "line", "kind", "size", F.array_distinct(prefix).alias("prefix"))
 
 
 def _candidates(kinds: DataFrame) -> DataFrame:
-    """(a, b): pairs of kinds that share a prefix shingle and may reach SIMILARITY."""
-    entries = kinds.select("kind", "size", F.inline("prefix"))
+    """(a, b, shared): pairs of kinds that may reach SIMILARITY and how many prefix shingles they share."""
+    entries = kinds.select("kind", "size", F.explode("prefix").alias("entry")).select(
+        "kind", "size", F.shiftright("entry", BEFORE_BITS).alias("shingle"), F.col("entry").bitwiseAND(F.lit((1 << BEFORE_BITS) - 1)).alias("before")
+    )
     a = entries.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("kind", "size", "before")))
     b = entries.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("kind", "size", "before")))
     reach = F.least(F.col("size_a") - F.col("before_a"), F.col("size_b") - F.col("before_b"))
@@ -77,7 +81,16 @@ def _candidates(kinds: DataFrame) -> DataFrame:
         & (F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b"))
         & (reach >= _needed(F.col("size_a"), F.col("size_b")))
     )
-    return a.join(b, "shingle").where(near).select(F.col("kind_a").alias("a"), F.col("kind_b").alias("b")).distinct()
+    return a.join(b, "shingle").where(near).groupBy(F.col("kind_a").alias("a"), F.col("kind_b").alias("b")).agg(F.count("*").alias("shared"))
+
+
+def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """Kinds that come ``later`` in a pair and are similar to the other one."""
+    both = pairs.join(bags.select(F.col("kind").alias("earlier"), F.col("bag").alias("of_earlier")), "earlier").join(
+        bags.select(F.col("kind").alias("later"), F.col("bag").alias("of_later")), "later"
+    )
+    shared = F.size(F.array_intersect("of_earlier", "of_later"))
+    return both.where(shared >= _needed(F.size("of_earlier"), F.size("of_later"))).select(F.col("later").alias("kind")).distinct()
 
 
 def _bags(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -114,18 +127,19 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .agg(F.min(F.struct("id", "doc", "line")).alias("first"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
     )
     firsts = kinds.select("kind", "first")
-    pairs = settled(
+    ordered = (
         _candidates(kinds)
         .join(firsts.select(F.col("kind").alias("a"), F.col("first").alias("at_a")), "a")
         .join(firsts.select(F.col("kind").alias("b"), F.col("first").alias("at_b")), "b")
     )
-    ends = pairs.select(F.inline(F.array(F.struct(F.col("a").alias("kind"), "at_a.doc", "at_a.line"), F.struct(F.col("b").alias("kind"), F.col("at_b.doc"), F.col("at_b.line")))))
-    bags = settled(_bags(whole, ends.distinct()).dropDuplicates(["kind"]))
-    both = pairs.join(bags.select(F.col("kind").alias("a"), F.col("bag").alias("of_a")), "a").join(
-        bags.select(F.col("kind").alias("b"), F.col("bag").alias("of_b")), "b"
-    )
-    similar = both.where(F.size(F.array_intersect("of_a", "of_b")) >= _needed(F.size("of_a"), F.size("of_b")))
-    later = similar.select(F.when(F.col("at_a") < F.col("at_b"), F.col("b")).otherwise(F.col("a")).alias("kind")).distinct()
+    in_order = F.col("at_a") < F.col("at_b")
+    pairs = stored(ordered.select(F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("earlier"), F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("later"), "shared"))
+    ends = pairs.select(F.explode(F.array("earlier", "later")).alias("kind")).distinct()
+    bags = stored(_bags(whole, firsts.join(ends, "kind").select("kind", "first.doc", "first.line")).dropDuplicates(["kind"]))
+    # One similar line is enough: the likeliest is compared first, the others only where it isn't similar.
+    likeliest = pairs.groupBy("later").agg(F.max(F.struct("shared", "earlier")).alias("best")).select("best.earlier", "later")
+    found = stored(_similar(likeliest, bags))
+    later = found.union(_similar(pairs.join(found, pairs["later"] == found["kind"], "left_anti"), bags)).distinct()
     kept = firsts.join(later, "kind", "left_anti").groupBy("first.doc").agg(F.collect_list("first.line").alias("kept"))
 
     joined = whole.join(kept, "doc", "left").withColumn("lines", F.split("text", "\n"))
