@@ -3,10 +3,9 @@
 Statistics per market and quarter, centroid tables and segment names are small
 by construction, but their size is still checked before they are broadcast.
 :func:`as_local` runs the small side once with a row cap one above the limit;
-when it fits, the rows become literal data in the plan.  Spark then knows the
-side's exact size (it plans the broadcast itself, under
-``spark.sql.autoBroadcastJoinThreshold``), the statistics are never recomputed
-by later stages, and a retried task sees the very same values.  Beyond the cap
+when it fits, the rows become literal data in the plan and the side is broadcast.
+The statistics are never recomputed by later stages, and a retried task sees the
+very same values.  Beyond the cap
 the side stays a lazy DataFrame and the join is left to Spark's shuffle join,
 where adaptive execution can split skewed partitions.
 

@@ -12,10 +12,13 @@ global range partitioning:
 2. range-partition the counted values by (group, value); Spark samples the
    bounds, so partitions stay balanced even when one group dominates, and a
    partition's position is its rank order;
-3. sum the counts per (partition, group); a running sum over that small table
-   gives the number of values before each partition;
-4. only the partitions holding a target rank are re-ranked, each on its own,
-   so no task ever sees more than one range partition.
+3. sum the counts per (partition, group) and note the first and last value; a
+   running sum over that small table gives the number of values before each;
+4. only the value ranges holding a target rank are re-ranked, each on its own,
+   so no task ever sees more than one range partition's values.
+
+A range is named by its values, never by a partition number: Spark samples the
+bounds anew whenever it recomputes the shuffle, and the values stay right then.
 
 :func:`approx_quantiles` is the default at scale: ``percentile_approx`` with a
 rank error of at most n / accuracy, a bounded sketch per group.
@@ -28,7 +31,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segscope.functions.joins import as_local, persist_fresh
+from segscope.functions.joins import as_local
 from segscope.functions.numeric import is_missing, present
 
 
@@ -144,18 +147,16 @@ def ranked_quantiles_long(
         .groupBy(*g, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    # Persisted: the range bounds are sampled when the shuffle runs, so the
-    # partition numbers that pick the targets must be the ones read back later.
-    ranged = persist_fresh(
-        counted.repartitionByRange(parts_n, *g, "_v").withColumn("_pid", F.spark_partition_id())
-    )
+    ranged = counted.repartitionByRange(parts_n, *g, "_v").withColumn("_pid", F.spark_partition_id())
 
-    parts = ranged.groupBy("_pid", *g).agg(F.sum("_c").alias("_pn"))
+    parts = ranged.groupBy("_pid", *g).agg(
+        F.sum("_c").alias("_pn"), F.min("_v").alias("_low"), F.max("_v").alias("_high")
+    )
     by_group = Window.partitionBy(*g)
     parts = parts.withColumn(
         "_before",
         F.coalesce(
-            F.sum("_pn").over(by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_pn").over(by_group.orderBy("_low").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0).cast("long"),
         ),
     ).withColumn("_n", F.sum("_pn").over(by_group))
@@ -173,7 +174,7 @@ def ranked_quantiles_long(
     )
     targets = (
         parts.select("*", wanted.alias("_t"))
-        .select("_pid", *g, "_pn", "_before", "_n", "_t._q", "_t._p")
+        .select(*g, "_low", "_high", "_pn", "_before", "_n", "_t._q", "_t._p")
         .withColumn(
             "_k",
             F.greatest(
@@ -182,13 +183,13 @@ def ranked_quantiles_long(
             ),
         )
         .where((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_pn")))
-        .select("_pid", *g, "_q", "_k", "_before", "_n")
+        .select(*g, "_low", "_high", "_q", "_k", "_before", "_n")
     )
     local = as_local(targets)
     targets = F.broadcast(local) if local is not None else targets
 
-    candidates = join_on_keys(ranged, targets, ["_pid", *g])
-    running = Window.partitionBy("_pid", *g, "_q").orderBy("_v").rowsBetween(
+    candidates = join_on_keys(counted, targets, g).where(F.col("_v").between(F.col("_low"), F.col("_high")))
+    running = Window.partitionBy(*g, "_q").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     picked = (

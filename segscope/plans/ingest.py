@@ -67,7 +67,9 @@ def ingest_profile_batch(spark: SparkSession, batch: DataFrame, table_dir: str,
     latest = latest_rows(combined, list(CUSTOMER_KEY), "loaded_at").drop("_rank", "_first", "_conflict")
     latest = _cut(latest.dropDuplicates())
     write_partitioned(latest, f"{table_dir}/latest", PARTS)
-    write_partitioned(current_profiles(latest), f"{table_dir}/current", PARTS)
+    # Deliveries that disagree can leave a market and quarter without a current profile.
+    touched = [tuple(r) for r in latest.select(*PARTS).distinct().collect()]
+    write_partitioned(current_profiles(latest), f"{table_dir}/current", PARTS, touched=touched)
 
 
 def read_current_profiles(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@
   from one task after a ``repartition(1)`` (upstream work stays parallel) and
   moves it to the exact target name with the Hadoop file system API.
 * Partitioned tables use dynamic partition overwrite, so a rerun replaces only
-  the partitions it writes and never duplicates rows.
+  the partitions it writes and never duplicates rows.  Partitions that a run is
+  to replace but has no rows for are named, and come out empty.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text options that keep values exactly as stored: blanks are data, quotes are
@@ -54,17 +56,25 @@ def read_delimited(
     schema: T.StructType | None = None,
     sep: str = "\t",
     header: bool | None = None,
+    null_text: str = "",
 ) -> DataFrame:
     """Read delimited text.
 
-    With a ``schema`` the files are headerless and positional; without one, the
-    first line is a header and column types are inferred (small tables only).
+    With a ``schema`` the files are positional and, unless ``header`` is set, headerless; every
+    line is a row, one whose fields are all empty too.  Without a schema, the first line is a
+    header, column types are inferred and quoted values may hold line breaks (small tables only).
+    ``null_text`` stands for NULL; one that isn't empty tells NULL from an empty text.
     """
     require_path(spark, path)
-    reader = spark.read.options(**TEXT_OPTIONS).option("sep", sep)
+    options = {**TEXT_OPTIONS, "sep": sep, "nullValue": null_text}
+    if schema is not None and not header:
+        # The CSV source would skip lines of blanks and separators.
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        return spark.read.text(path).select(F.from_csv("value", fields, {**options, "mode": "PERMISSIVE"}).alias("row")).select("row.*")
+    reader = spark.read.options(**options)
     if schema is not None:
-        return reader.option("header", bool(header)).option("mode", "PERMISSIVE").schema(schema).csv(path)
-    return reader.option("header", True if header is None else header).option("inferSchema", True).csv(path)
+        return reader.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
+    return reader.options(header=True if header is None else header, inferSchema=True, multiLine=True).csv(path)
 
 
 def write_table(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
@@ -72,8 +82,17 @@ def write_table(df: DataFrame, path: str, sep: str = ",", header: bool = False)
     df.write.mode("overwrite").options(**TEXT_OPTIONS).option("sep", sep).option("header", header).csv(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parquet") -> None:
-    """Write a table partitioned by ``partition_cols``, replacing only the partitions present."""
+def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parquet", touched=()) -> None:
+    """Write a table partitioned by ``partition_cols``, replacing the partitions present in ``df``.
+
+    ``touched`` lists further partitions to replace, as tuples of their keys: where ``df`` has
+    no rows for one that is stored, its old rows give way to none.  ``df`` must not read ``path``.
+    """
+    nothing = df.drop(*partition_cols).limit(0)
+    for keys in touched:
+        folder = "/".join([path.rstrip("/"), *(f"{c}={k}" for c, k in zip(partition_cols, keys))])
+        if path_exists(df.sparkSession, folder):
+            nothing.write.mode("overwrite").format(fmt).save(folder)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
