@@ -69,19 +69,24 @@ def _prefixes(rows: DataFrame) -> DataFrame:
 
 
 def _candidates(kinds: DataFrame) -> DataFrame:
-    """(a, b, shared): pairs of kinds that may reach SIMILARITY and how many prefix shingles they share."""
-    entries = kinds.select("kind", "size", F.explode("prefix").alias("entry")).select(
-        "kind", "size", F.shiftright("entry", BEFORE_BITS).alias("shingle"), F.col("entry").bitwiseAND(F.lit((1 << BEFORE_BITS) - 1)).alias("before")
-    )
-    a = entries.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("kind", "size", "before")))
-    b = entries.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("kind", "size", "before")))
-    reach = F.least(F.col("size_a") - F.col("before_a"), F.col("size_b") - F.col("before_b"))
-    near = (
-        (F.col("kind_a") < F.col("kind_b"))
-        & (F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b"))
-        & (reach >= _needed(F.col("size_a"), F.col("size_b")))
+    """(a, b, shared): pairs of kinds that may reach SIMILARITY and how many prefix shingles they share.
+
+    Of two lines, the one whose prefix ends first in the global order can share no more than its
+    other shingles beyond that prefix.  Pairs that share too few within it are dropped here.
+    """
+    entries = kinds.select("kind", "size", (F.col("size") - F.size("prefix")).alias("rest"), F.explode("prefix").alias("entry")).select(
+        "kind", "size", "rest", F.shiftright("entry", BEFORE_BITS).alias("shingle"), F.col("entry").bitwiseAND(F.lit((1 << BEFORE_BITS) - 1)).alias("before")
     )
-    return a.join(b, "shingle").where(near).groupBy(F.col("kind_a").alias("a"), F.col("kind_b").alias("b")).agg(F.count("*").alias("shared"))
+    a = entries.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("kind", "size", "rest", "before")))
+    b = entries.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("kind", "size", "rest", "before")))
+    different = (F.col("kind_a") < F.col("kind_b")) & (F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b"))
+    needed = _needed(F.col("size_a"), F.col("size_b")).cast("int")
+    # Every shared shingle counts, wherever it stands; the first one tells how many can follow.
+    spare = F.least(F.col("size_a") - F.col("before_a"), F.col("size_b") - F.col("before_b")) - needed
+    least = needed - F.greatest("rest_a", "rest_b")
+    pairs = a.join(b, "shingle").where(different).groupBy(F.col("kind_a").alias("a"), F.col("kind_b").alias("b"))
+    pairs = pairs.agg(F.count("*").alias("shared"), F.max(spare).alias("spare"), F.max(least).alias("least"))
+    return pairs.where("spare >= 0 and shared >= least").drop("spare", "least")
 
 
 def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
