@@ -20,7 +20,7 @@ from segscope.llm.storage import stored
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 PLACE_BITS = 24
-LONGEST_WORD = 63
+LENGTH_BIT = 57
 BEFORE_BITS = 16
 
 
@@ -28,6 +28,11 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(line, " "), "")
 
 
+def _counts(line: Column) -> Column:
+    """Whether a line has SHINGLE_WORDS words or more, without splitting all of it."""
+    return line.rlike(f"^ *+(?:[^ ]++ ++){{{SHINGLE_WORDS - 1}}}[^ ]")
+
+
 def _needed(a: Column, b: Column) -> Column:
     """Shingles that bags of sizes ``a`` and ``b`` must share."""
     return F.ceil((a + b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
@@ -39,16 +44,17 @@ def _prefixes(rows: DataFrame) -> DataFrame:
     ``prefix`` holds the hashes of the rarest shingles; the low BEFORE_BITS of each say how many
     shingles of the line come before it, or the largest number they hold.
     """
-    lines = rows.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("line", "body")).select("doc", "id", "line", _words(F.col("body")).alias("words"))
+    lines = rows.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("line", "body")).where(_counts(F.col("body")))
+    lines = lines.select("doc", "id", "line", _words(F.col("body")).alias("words"))
     # A word's order: rare (long) words first, then by hash, then by place in the line.
     place = (1 << PLACE_BITS) - 1
     order = F.transform(
         "words",
-        lambda w, i: F.shiftleft(LONGEST_WORD - F.least(F.length(w), F.lit(LONGEST_WORD)).cast("long"), 57)
-        .bitwiseOR(F.xxhash64(w).bitwiseAND(F.lit((1 << 57) - 1 - place)))
+        lambda w, i: F.shiftleft((-F.length(w)).cast("long"), LENGTH_BIT)
+        .bitwiseOR(F.xxhash64(w).bitwiseAND(F.lit((1 << LENGTH_BIT) - 1 - place)))
         .bitwiseOR(i.cast("long")),
     )
-    lines = lines.where(F.size("words") >= SHINGLE_WORDS).select(
+    lines = lines.select(
         "doc", "id", "line", "words", (F.size("words") - (SHINGLE_WORDS - 1)).alias("size"), F.xxhash64("words").alias("kind"), order.alias("order")
     )
     length = (F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-9) + 1).cast("int")
@@ -149,7 +155,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     joined = whole.join(kept, "doc", "left").withColumn("lines", F.split("text", "\n"))
     places = F.sequence(F.lit(0), F.size("lines") - 1)
-    long_lines = F.filter(places, lambda n: F.size(_words(F.get("lines", n))) >= SHINGLE_WORDS)
+    long_lines = F.filter(places, lambda n: _counts(F.get("lines", n)))
     gone = F.array_except(long_lines, F.coalesce("kept", F.array().cast("array<int>")))
     joined = joined.withColumn("gone", gone)
     left = F.array_join(F.transform(F.array_except(places, F.col("gone")), lambda n: F.get("lines", n)), "\n")
