@@ -5,9 +5,12 @@ first, two lines of Jaccard similarity 0.8 must share a shingle within a short p
 Prefixes are joined, pairs that cannot reach the similarity by their lengths or by where the
 shared shingle stands are filtered in the join, and what is left is verified in full.
 
-Rarity is judged by the length of a shingle's first word, as long words are rare in every
-language.  Any order gives the same result, and counting all words first would cost more than
-the join it is to speed up.
+Rarity is judged by the length of a shingle's first word at first, as long words are rare in
+every language; counting all shingles would cost more than the join it is to speed up.  Where a
+passage stands in many lines, that order puts its shingles into many prefixes.  Lines that hold a
+prefix shingle of more than CROWD lines are therefore joined among themselves in the order of real
+counts: first with the earliest line of each shingle, which settles most copies, then the rest with
+all.  Pairs with any other line share a shingle of at most CROWD lines, so no pair is missed.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ SIMILARITY = 0.8
 PLACE_BITS = 24
 LENGTH_BIT = 57
 BEFORE_BITS = 16
+CROWD = 64
+PLACE = ["kind", "at", "size", "rest", "before"]
 
 
 def _words(line: Column) -> Column:
@@ -38,6 +43,11 @@ def _needed(a: Column, b: Column) -> Column:
     return F.ceil((a + b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
 
 
+def _prefix_length(size: Column) -> Column:
+    """How many of the first shingles of a line must hold one that any similar line has in its own prefix."""
+    return (size - F.ceil(size * SIMILARITY - 1e-9) + 1).cast("int")
+
+
 def _prefixes(rows: DataFrame) -> DataFrame:
     """(doc, id, line, kind, size, prefix) of all lines with SHINGLE_WORDS words or more; equal lines are of one kind.
 
@@ -57,8 +67,7 @@ def _prefixes(rows: DataFrame) -> DataFrame:
     lines = lines.select(
         "doc", "id", "line", "words", (F.size("words") - (SHINGLE_WORDS - 1)).alias("size"), F.xxhash64("words").alias("kind"), order.alias("order")
     )
-    length = (F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-9) + 1).cast("int")
-    lines = lines.withColumn("order", F.sort_array(F.slice("order", 1, F.col("size")))).withColumn("length", length)
+    lines = lines.withColumn("order", F.sort_array(F.slice("order", 1, F.col("size")))).withColumn("length", _prefix_length(F.col("size")))
     # Shingles that start with the same word are in no order of their own: all of them belong to the prefix, at one place.
     end = F.get("order", F.col("length") - 1).bitwiseOR(F.lit(place))
     lines = lines.withColumn("head", F.when(F.get("order", "length") > end, F.slice("order", 1, F.col("length"))).otherwise(F.filter("order", lambda v: v <= end)))
@@ -74,23 +83,40 @@ def _prefixes(rows: DataFrame) -> DataFrame:
     return lines.select("doc", "id", "line", "kind", "size", F.array_distinct(prefix).alias("prefix"))
 
 
-def _candidates(kinds: DataFrame) -> DataFrame:
-    """(a, b, shared): pairs of kinds that may reach SIMILARITY and how many prefix shingles they share.
+def _held(kinds: DataFrame) -> DataFrame:
+    """The prefix shingles of ``kinds`` that several of them hold, with how many do."""
+    entries = kinds.select("kind", "size", (F.col("size") - F.size("prefix")).alias("rest"), F.explode("prefix").alias("entry")).select(
+        "kind", "size", "rest", F.shiftright("entry", BEFORE_BITS).alias("shingle"), F.col("entry").bitwiseAND(F.lit((1 << BEFORE_BITS) - 1)).alias("before")
+    )
+    holders = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    return entries.join(holders, "shingle").join(kinds.select("kind", F.col("first").alias("at")), "kind")
+
+
+def _by_count(bags: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Prefix shingles of ``bags`` like those of ``_held``, with the order taken from real counts."""
+    parts = bags.select("kind", F.size("bag").alias("size"), F.explode("bag").alias("shingle"))
+    counts = parts.groupBy("shingle").agg(F.count("*").alias("holders"))
+    order = F.sort_array(F.collect_list(F.struct("holders", "shingle")))
+    lines = parts.join(counts, "shingle").groupBy("kind", "size").agg(order.alias("order")).withColumn("length", _prefix_length(F.col("size")))
+    lines = lines.select("kind", "size", (F.col("size") - F.col("length")).alias("rest"), F.posexplode(F.slice("order", 1, F.col("length"))).alias("before", "entry"))
+    lines = lines.select("kind", "size", "rest", "before", "entry.*").where("holders > 1")
+    return lines.join(firsts.select("kind", F.col("first").alias("at")), "kind")
+
+
+def _pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """(earlier, later, shared): pairs of kinds that may reach SIMILARITY and how many prefix shingles they share.
 
     Of two lines, the one whose prefix ends first in the global order can share no more than its
     other shingles beyond that prefix.  Pairs that share too few within it are dropped here.
     """
-    entries = kinds.select("kind", "size", (F.col("size") - F.size("prefix")).alias("rest"), F.explode("prefix").alias("entry")).select(
-        "kind", "size", "rest", F.shiftright("entry", BEFORE_BITS).alias("shingle"), F.col("entry").bitwiseAND(F.lit((1 << BEFORE_BITS) - 1)).alias("before")
-    )
-    a = entries.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("kind", "size", "rest", "before")))
-    b = entries.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("kind", "size", "rest", "before")))
-    different = (F.col("kind_a") < F.col("kind_b")) & (F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b"))
+    a = earlier.select("shingle", *(F.col(c).alias(f"{c}_a") for c in PLACE))
+    b = later.select("shingle", *(F.col(c).alias(f"{c}_b") for c in PLACE))
+    in_order = (F.col("at_a") < F.col("at_b")) & (F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b"))
     needed = _needed(F.col("size_a"), F.col("size_b")).cast("int")
     # Every shared shingle counts, wherever it stands; the first one tells how many can follow.
     spare = F.least(F.col("size_a") - F.col("before_a"), F.col("size_b") - F.col("before_b")) - needed
     least = needed - F.greatest("rest_a", "rest_b")
-    pairs = a.join(b, "shingle").where(different).groupBy(F.col("kind_a").alias("a"), F.col("kind_b").alias("b"))
+    pairs = a.join(b, "shingle").where(in_order).groupBy(F.col("kind_a").alias("earlier"), F.col("kind_b").alias("later"))
     pairs = pairs.agg(F.count("*").alias("shared"), F.max(spare).alias("spare"), F.max(least).alias("least"))
     return pairs.where("spare >= 0 and shared >= least").drop("spare", "least")
 
@@ -138,19 +164,21 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .agg(F.min(F.struct("id", "doc", "line")).alias("first"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
     )
     firsts = kinds.select("kind", "first")
-    ordered = (
-        _candidates(kinds)
-        .join(firsts.select(F.col("kind").alias("a"), F.col("first").alias("at_a")), "a")
-        .join(firsts.select(F.col("kind").alias("b"), F.col("first").alias("at_b")), "b")
-    )
-    in_order = F.col("at_a") < F.col("at_b")
-    pairs = stored(ordered.select(F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("earlier"), F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("later"), "shared"))
-    ends = pairs.select(F.explode(F.array("earlier", "later")).alias("kind")).distinct()
-    bags = stored(_bags(whole, firsts.join(ends, "kind").select("kind", "first.doc", "first.line")).dropDuplicates(["kind"]))
+    held = stored(_held(kinds))
+    few = held.where(F.col("holders") <= CROWD)
+    near = stored(_pairs(few, few))
+    crowded = held.where(F.col("holders") > CROWD).select("kind").distinct()
+    wanted = near.select(F.explode(F.array("earlier", "later")).alias("kind")).union(crowded).distinct()
+    bags = stored(_bags(whole, firsts.join(wanted, "kind").select("kind", "first.doc", "first.line")).dropDuplicates(["kind"]))
+
+    crowd = stored(_by_count(bags.join(crowded, "kind", "left_semi"), firsts))
+    heads = crowd.groupBy("shingle").agg(F.min(F.struct("at", *(c for c in PLACE if c != "at"))).alias("head")).select("shingle", "head.*")
+    pairs = stored(near.union(_pairs(heads, crowd)))
     # One similar line is enough: the likeliest is compared first, the others only where it isn't similar.
     likeliest = pairs.groupBy("later").agg(F.max(F.struct("shared", "earlier")).alias("best")).select("best.earlier", "later")
     found = stored(_similar(likeliest, bags))
-    later = found.union(_similar(pairs.join(found, pairs["later"] == found["kind"], "left_anti"), bags)).distinct()
+    others = pairs.join(found, pairs["later"] == found["kind"], "left_anti").union(_pairs(crowd, crowd.join(found, "kind", "left_anti")))
+    later = found.union(_similar(others, bags)).distinct()
     kept = firsts.join(later, "kind", "left_anti").groupBy("first.doc").agg(F.collect_list("first.line").alias("kept"))
 
     joined = whole.join(kept, "doc", "left").withColumn("lines", F.split("text", "\n"))
