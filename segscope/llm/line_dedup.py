@@ -25,7 +25,7 @@ SIMILARITY = 0.8
 PLACE_BITS = 24
 LENGTH_BIT = 57
 BEFORE_BITS = 16
-CROWD = 64
+CROWD = 512
 PLACE = ["kind", "at", "size", "rest", "before"]
 
 
@@ -52,7 +52,7 @@ def _prefixes(rows: DataFrame) -> DataFrame:
     """(doc, id, line, kind, size, prefix) of all lines with SHINGLE_WORDS words or more; equal lines are of one kind.
 
     ``prefix`` holds the hashes of the rarest shingles; the low BEFORE_BITS of each say how many
-    shingles of the line come before it, or the largest number they hold.
+    shingles of the line come before it at least: none where that would take a search among ties.
     """
     lines = rows.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("line", "body")).where(_counts(F.col("body")))
     lines = lines.select("doc", "id", "line", _words(F.col("body")).alias("words"))
@@ -64,21 +64,23 @@ def _prefixes(rows: DataFrame) -> DataFrame:
         .bitwiseOR(F.xxhash64(w).bitwiseAND(F.lit((1 << LENGTH_BIT) - 1 - place)))
         .bitwiseOR(i.cast("long")),
     )
+    size = F.size("words") - (SHINGLE_WORDS - 1)
+    # Each step copies all words of a line, so this is one step.
     lines = lines.select(
-        "doc", "id", "line", "words", (F.size("words") - (SHINGLE_WORDS - 1)).alias("size"), F.xxhash64("words").alias("kind"), order.alias("order")
+        "doc", "id", "line", "words", size.alias("size"), F.xxhash64("words").alias("kind"), F.sort_array(F.slice(order, 1, size)).alias("order"), _prefix_length(size).alias("length")
     )
-    lines = lines.withColumn("order", F.sort_array(F.slice("order", 1, F.col("size")))).withColumn("length", _prefix_length(F.col("size")))
     # Shingles that start with the same word are in no order of their own: all of them belong to the prefix, at one place.
     end = F.get("order", F.col("length") - 1).bitwiseOR(F.lit(place))
     lines = lines.withColumn("head", F.when(F.get("order", "length") > end, F.slice("order", 1, F.col("length"))).otherwise(F.filter("order", lambda v: v <= end)))
-    head = F.transform("head", lambda v: F.shiftright(v, PLACE_BITS))
-    lines = lines.withColumn("starts", head)
     most = (1 << BEFORE_BITS) - 1
+
+    def before(v: Column, i: Column) -> Column:
+        tied = F.shiftright(v, PLACE_BITS) == F.shiftright(F.get("head", i - 1), PLACE_BITS)
+        return F.when(tied, F.lit(0)).otherwise(F.least(i, F.lit(most)))
+
     prefix = F.transform(
         "head",
-        lambda v, i: F.xxhash64(F.slice("words", v.bitwiseAND(F.lit(place)).cast("int") + 1, SHINGLE_WORDS))
-        .bitwiseAND(F.lit(~most))
-        .bitwiseOR(F.least(F.array_position("starts", F.get("starts", i)) - 1, F.lit(most))),
+        lambda v, i: F.xxhash64(F.slice("words", v.bitwiseAND(F.lit(place)).cast("int") + 1, SHINGLE_WORDS)).bitwiseAND(F.lit(~most)).bitwiseOR(before(v, i)),
     )
     return lines.select("doc", "id", "line", "kind", "size", F.array_distinct(prefix).alias("prefix"))
 
@@ -148,12 +150,13 @@ def _bags(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lines.select("kind", F.flatten(numbered).alias("bag"))
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd_size: int = CROWD) -> DataFrame:
     """``docs`` without the lines that are similar to an earlier line of any document.
 
     Earlier means a smaller id, or the same document further up.  Words are what blanks separate.
     Lines under five words always stay, and so do all rows, even where every line goes.  Null
     texts stay null; rows that repeat an id and text are treated alike; all columns stay.
+    ``crowd_size`` moves work between the two joins and never changes the result.
     """
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     whole = docs.select(key.alias("doc"), F.col(text_col).alias("text"), F.struct(*(docs[f"`{c}`"].alias(f"c{n}") for n, c in enumerate(docs.columns) if c != text_col)).alias("row"))
@@ -165,9 +168,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     firsts = kinds.select("kind", "first")
     held = stored(_held(kinds))
-    few = held.where(F.col("holders") <= CROWD)
+    few = held.where(F.col("holders") <= crowd_size)
     near = stored(_pairs(few, few))
-    crowded = held.where(F.col("holders") > CROWD).select("kind").distinct()
+    crowded = held.where(F.col("holders") > crowd_size).select("kind").distinct()
     wanted = near.select(F.explode(F.array("earlier", "later")).alias("kind")).union(crowded).distinct()
     bags = stored(_bags(whole, firsts.join(wanted, "kind").select("kind", "first.doc", "first.line")).dropDuplicates(["kind"]))
 

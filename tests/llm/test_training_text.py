@@ -106,7 +106,8 @@ def test_simhash_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_line_dedup_equals_brute_force(spark, words):
+@pytest.mark.parametrize("crowd_size", [line_dedup.CROWD, 2])
+def test_line_dedup_equals_brute_force(spark, words, crowd_size):
     draw = random.Random(3)
     lines = [[draw.choice(words) for _ in range(draw.choice([3, 5, 6, 12, 30, 60]))] for _ in range(25)] + [["For"] * 40]
     docs = [None, "", "\n\n"]
@@ -130,7 +131,7 @@ def test_line_dedup_equals_brute_force(spark, words):
             if len(w) >= 5:
                 seen.append(bag)
         want.append(None if text is None else "\n".join(left))
-    out = line_dedup.remove_repeated_lines(table(spark, docs).withColumn("kind", F.lit("x")))
+    out = line_dedup.remove_repeated_lines(table(spark, docs).withColumn("kind", F.lit("x")), crowd_size=crowd_size)
     assert out.columns == ["doc_id", "text", "kind"]
     assert {r.doc_id: r.text for r in out.collect()} == dict(enumerate(want))
 
