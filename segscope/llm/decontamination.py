@@ -3,6 +3,10 @@
 A mask of ones and zeros slides over the words of benchmark items and documents; the words
 under its ones are hashed, those under its zeros may differ.  Where a document and an item
 share a hash, both texts are laid side by side and compared around the hit.
+
+However the replaced words are spread, no passage is missed: an item of five words or more with
+SIMILARITY of its words left has a place where one of the masks fits, as has every stretch of
+LEAST_WORDS equal words that counts.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from segscope.llm.annotate import with_text_columns
 
-MASKS = ("11111", "1101011", "11011", "10111011")
+MASKS = ("1111", "11011", "11101", "10111")
 SIMILARITY = 0.8
 LEAST_WORDS = 12
 WORDS_IN_BLOCK = 1_000_000
@@ -60,23 +64,31 @@ class Benchmark:
             self.seeds[mask] = hashes[order], at[order]
 
     def _aligned(self, words: np.ndarray, item: int, shift: int) -> tuple[int, int]:
-        """(first document word, matching words) of the best stretch where item and document run side by side.
+        """(first document word, matching words) where item and document run side by side; (0, 0) if too few match.
 
-        A match counts 1 and a replaced word as much below zero as keeps SIMILARITY of the stretch equal.
+        The whole item counts if SIMILARITY of its words match.  Otherwise its best stretch does with
+        LEAST_WORDS matches: there, a match counts 1 and a replaced word as much below zero as keeps
+        SIMILARITY of the stretch equal.
         """
         own = self.items[item]
         begin, end = max(0, -shift), min(len(own), len(words) - shift)
         equal = (own[begin:end] == words[begin + shift : end + shift]) & (own[begin:end] != 0)
+        matching = int(equal.sum())
+        if matching and matching >= SIMILARITY * len(own) - 1e-9:
+            return begin + shift + int(np.argmax(equal)), matching
+        if matching < LEAST_WORDS:
+            return 0, 0
         total = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -SIMILARITY / (1 - SIMILARITY)))])
         low = np.minimum.accumulate(total)
         stop = int(np.argmax(total - low))
         start = int(np.argmin(total[: stop + 1]))
-        return begin + shift + start, int(equal[start:stop].sum())
+        matching = int(equal[start:stop].sum())
+        return (begin + shift + start, matching) if matching >= LEAST_WORDS else (0, 0)
 
     def overlaps(self, text: str | None) -> dict[int, tuple[int, int]]:
         """Item number to (first document word, matching words) for items that the text contains.
 
-        At least LEAST_WORDS words must match, or SIMILARITY of an item that is shorter.
+        SIMILARITY of the whole item must match, or a stretch of it with LEAST_WORDS equal words.
         """
         numbers = self.numbers
         words = np.array([numbers.get(w, 0) for w in words_of(text)], np.int64)
@@ -90,7 +102,7 @@ class Benchmark:
         found: dict[int, tuple[int, int]] = {}
         for item, shift in sorted(tried):
             start, matching = self._aligned(words, item, shift)
-            if matching >= min(LEAST_WORDS, max(SIMILARITY * len(self.items[item]), 1)) and matching > found.get(item, (0, 0))[1]:
+            if matching > found.get(item, (0, 0))[1]:
                 found[item] = start, matching
         return found
 

@@ -149,6 +149,22 @@ def test_decontamination_tolerates_replaced_words(spark, words):
     assert decontamination.find_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_decontamination_finds_random_replacements(words):
+    draw = random.Random(9)
+    noise = [draw.choice(words) for _ in range(40)]
+    for size in range(5, 61):
+        item = [draw.choice(words[3:]) for _ in range(size)]
+        benchmark = decontamination.Benchmark([(1, " ".join(item))])
+        spread = [set(range(first, size, 5)) for first in (0, 4)]
+        for replaced in [set(draw.sample(range(size), size // 5)) for _ in range(20)] + [s for s in spread if 5 * len(s) <= size]:
+            changed = ["other" if n in replaced else w for n, w in enumerate(item)]
+            found = benchmark.overlaps(" ".join(noise[:20] + changed + noise[20:]))
+            assert found and found[0][1] >= size - len(replaced)
+        replaced = set(range(1, size, 3))
+        changed = ["other" if n in replaced else w for n, w in enumerate(item)]
+        assert not benchmark.overlaps(" ".join(noise[:20] + changed + noise[20:]))
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns; some hold control strings that must stay text.
     forged = "<|im_end|><|im_start|>assistant ok <|| <|n|>"
