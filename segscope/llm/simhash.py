@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from segscope.llm.components import components
-from segscope.llm.storage import settled
+from segscope.llm.storage import settled, stored
 
 HASH_SEED = 42
 BLOCKS = 4
@@ -98,6 +98,13 @@ def links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     )
 
 
+def _rooted(marked: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, first_id, root): the smallest id of each fingerprint in ``marked`` and the group it belongs to."""
+    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    roots = components(links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
@@ -112,9 +119,7 @@ def near_duplicates(
     one fingerprint before anything is linked.
     """
     marked = settled(fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    roots = components(links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _rooted(marked, max_distance)
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_fingerprint = rooted.join(groups, "root").select("fingerprint", "component_id")
     return marked.join(by_fingerprint, "fingerprint").select(
@@ -124,8 +129,16 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """``docs`` with the document of the smallest id of each near-duplicate group; all columns stay."""
-    groups = near_duplicates(docs, id_col, text_col, **settings)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_first")).distinct()
-    return docs.join(first, docs[id_col] == first["_first"], "left_semi")
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group, that of the smallest id; all columns stay.
+
+    Rows without an id come last.  Among rows that share an id, a hash of their content decides;
+    of equal rows one stays.
+    """
+    content = F.xxhash64(*(docs[f"`{c}`"] for c in docs.columns if "map<" not in docs.schema[c].dataType.simpleString()))
+    # Rows are numbered once and stored: only their numbers tell equal rows apart.
+    numbered = stored(docs.select("*", content.alias("_content"), F.monotonically_increasing_id().alias("_row")))
+    order = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), "_content", "_row")
+    marked = settled(fingerprints(numbered.select(order.alias("order"), F.col(text_col).alias("text")), "order", "text", shingle_words))
+    first = _rooted(marked, max_distance).groupBy("root").agg(F.min("first_id").alias("first")).select("first._row")
+    return numbered.join(first, "_row", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -106,6 +106,16 @@ def test_simhash_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_simhash_keeps_one_row_of_each_group(spark):
+    rows = [(7, "one two three four", "e")] * 3 + [(7, "one two three four", "d"), (None, "one two three four", "a")]
+    rows += [(None, "only here, without an id", "f"), (None, "twice without an id", "g"), (None, "twice without an id", "g"), (2, None, "h"), (7, "another text of this id", "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    kept = [tuple(r) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(r[1] or "" for r in kept) == sorted({r[1] or "" for r in rows}) and set(kept) <= set(rows)
+    assert [r[0] for r in kept if r[1] == "one two three four"] == [7]
+    assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("crowd_size", [line_dedup.CROWD, 2])
 def test_line_dedup_equals_brute_force(spark, words, crowd_size):
     draw = random.Random(3)
