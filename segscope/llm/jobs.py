@@ -48,9 +48,9 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = table(spark, root, "documents")
     version = F.lit(VOCABULARY.removesuffix(".json")).alias("tokenizer_version")
-    counted = stored(
-        bpe.encode(docs, vocabulary()).select("doc_id", "n_tokens").join(docs.select("doc_id", "source", "lang", F.char_length("text").alias("n")), "doc_id")
-    )
+    # What totals need travels through the tokenizer beside each text, so every row counts once, whatever its id.
+    texts = docs.select(F.struct("source", "lang", F.char_length("text").alias("n")).alias("of"), "text")
+    counted = stored(bpe.encode(texts, vocabulary(), id_col="of").select("of.*", "n_tokens"))
     estimated = counted.select("source", "lang", version, F.coalesce(F.floor(F.col("n") / 4), F.lit(0)).alias("n_tokens"))
     exact = counted.select("source", "lang", version, "n_tokens")
     folder = f"{checkpoint_folder(spark).rstrip('/')}/token-totals-{os.urandom(8).hex()}"

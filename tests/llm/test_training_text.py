@@ -216,6 +216,19 @@ def test_token_totals_count_each_batch_once(spark, scratch):
     assert [tuple(r) for r in token_counts.totals(spark, folder).collect()] == [("a", "en", "v1", 2, 17)]
 
 
+def test_token_totals_count_each_row_once(spark, scratch):
+    rows = [(1, "a", "en", "one two"), (1, "a", "en", "one two"), (1, "b", "en", "three"), (None, "a", "en", "four"), (None, None, None, None)]
+    root = os.path.join(scratch, "repeated-ids")
+    spark.createDataFrame(rows, "doc_id long, source string, lang string, text string").write.parquet(f"{root}/documents.parquet")
+    coder = bpe.Bpe(open(jobs.vocabulary(), encoding="utf-8").read())
+    want = collections.defaultdict(lambda: [0, 0])
+    for _, source, lang, text in rows:
+        want[source, lang][0] += 1
+        want[source, lang][1] += len(coder.encode(text)) // 4
+    got = {(r[0], r[1]): [r[3], r[4]] for r in jobs.token_totals(spark, root).collect()}
+    assert got == dict(want)
+
+
 def test_language_and_toxicity_on_held_out_rows(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     langs = jobs.document_languages(spark, root).where("held_out").join(jobs.table(spark, root, "documents").select("doc_id", "lang"), "doc_id")
