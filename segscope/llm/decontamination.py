@@ -6,7 +6,7 @@ share a hash, both texts are laid side by side and compared around the hit.
 
 However the replaced words are spread, no passage is missed: an item of five words or more with
 SIMILARITY of its words left has a place where one of the masks fits, as has every stretch of
-LEAST_WORDS equal words that counts.
+LEAST_WORDS equal words that counts.  Shorter items are matched as whole word sequences.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from segscope.llm.annotate import with_text_columns
 
 MASKS = ("1111", "11011", "11101", "10111")
+SHORT_MASKS = ("1", "11", "111")  # each for the items of just that many words
 SIMILARITY = 0.8
 LEAST_WORDS = 12
 WORDS_IN_BLOCK = 1_000_000
@@ -28,7 +29,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-case words without the signs around them, so that quoting and punctuation don't hide a passage."""
+    """Lower-case words without the signs around them, so that quoting and punctuation don't hide a passage; freestanding signs are empty."""
     return [w.strip(b".,;:!?\"'()[]") for w in (text or "").lower().encode().split()]
 
 
@@ -52,12 +53,12 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[object, str | None]]):
         self.ids = [i for i, _ in items]
-        texts = [words_of(t) for _, t in items]
-        self.numbers = {w: n for n, w in enumerate(sorted({w for t in texts for w in t if w}), 1)}
-        self.items = [np.array([self.numbers.get(w, 0) for w in t], np.int64) for t in texts]
+        texts = [[w for w in words_of(t) if w] for _, t in items]
+        self.numbers = {w: n for n, w in enumerate(sorted({w for t in texts for w in t}), 1)}
+        self.items = [np.array([self.numbers[w] for w in t], np.int64) for t in texts]
         self.seeds = {}
-        for mask in MASKS:
-            found = [(*_seeds(words, mask), n) for n, words in enumerate(self.items)]
+        for mask in (*SHORT_MASKS, *MASKS):
+            found = [(*_seeds(words, mask), n) for n, words in enumerate(self.items) if mask in MASKS or len(words) == len(mask)]
             hashes = np.concatenate([h for h, _, _ in found] or [np.zeros(0, np.uint64)])
             at = np.array([(n, p) for _, places, n in found for p in places], np.int64).reshape(-1, 2)
             order = np.argsort(hashes, kind="stable")
@@ -91,11 +92,17 @@ class Benchmark:
         SIMILARITY of the whole item must match, or a stretch of it with LEAST_WORDS equal words.
         """
         numbers = self.numbers
-        words = np.array([numbers.get(w, 0) for w in words_of(text)], np.int64)
+        words = np.array([numbers.get(w, 0) if w else -1 for w in words_of(text)], np.int64)
+        original = np.flatnonzero(words >= 0)
+        words = words[original]
         tried: set[tuple[int, int]] = set()
-        for mask in MASKS:
+        for mask, (known, at) in self.seeds.items():
+            if not len(known):
+                continue
             hashes, places = _seeds(words, mask)
-            known, at = self.seeds[mask]
+            if mask in SHORT_MASKS:  # one place is enough, and common words have many
+                hashes, first = np.unique(hashes, return_index=True)
+                places = places[first]
             left, right = np.searchsorted(known, hashes, "left"), np.searchsorted(known, hashes, "right")
             for k in np.flatnonzero(right > left):
                 tried.update((int(item), int(places[k] - place)) for item, place in at[left[k] : right[k]])
@@ -103,7 +110,7 @@ class Benchmark:
         for item, shift in sorted(tried):
             start, matching = self._aligned(words, item, shift)
             if matching > found.get(item, (0, 0))[1]:
-                found[item] = start, matching
+                found[item] = int(original[start]), matching
         return found
 
 
@@ -123,7 +130,8 @@ def find_overlaps(
     """(``id_col``, ``item_col``, first_word, n_matching, item_words): each benchmark item that a document contains.
 
     A benchmark of any size is searched for: documents are read once for each block of
-    ``words_in_block`` benchmark words.  Null and empty texts on either side match nothing;
+    ``words_in_block`` benchmark words.  Freestanding punctuation is no word of an item and never
+    separates words, but counts in ``first_word``.  Null and empty texts on either side match nothing;
     repeated documents and items give repeated rows; other columns are ignored.
     """
     item_type = benchmark.schema[item_col].dataType.simpleString()
@@ -148,7 +156,7 @@ def find_overlaps(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", words_in_block: int = WORDS_IN_BLOCK) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; all columns stay, and no row is shuffled."""
+    """``docs`` without the documents that contain a benchmark item, be it a single word; all columns stay, and no row is shuffled."""
     for block in _blocks(benchmark, item_col, item_text_col, words_in_block):
 
         def make(texts: pa.Array, block: Benchmark = block) -> list[pa.Array]:
