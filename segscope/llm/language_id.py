@@ -117,7 +117,7 @@ def train(windows: np.ndarray, target: np.ndarray, languages: list[str], steps:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 600, windows_per_text: int = 4) -> ByteConvNet | None:
-    """A network fitted on about ``per_language`` texts of each language, all languages covered.
+    """A network fitted on about ``per_language`` distinct texts of each language, all languages covered.
 
     Texts are chosen by a hash of the text, and from each the windows at hashed places, so the
     sample on the driver stays bounded.  Rows without text or language don't count; None if none is left.
@@ -125,14 +125,16 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & (F.trim(text_col) != "")).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")
     )
-    counts = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
+    rows = rows.withColumn("key", F.xxhash64("text"))
+    counts = {r[0]: r[1] for r in rows.select("lang", "key").distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
     share = F.coalesce(*(F.when(F.col("lang") == name, F.lit(min(1.0, per_language / n))) for name, n in counts.items()))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
+    draw = F.pmod("key", F.lit(1_000_003)) / 1_000_003
     places = [F.pmod(F.xxhash64("text", F.lit(n)), F.greatest(F.char_length("text") - WINDOW // 2, F.lit(1))) for n in range(windows_per_text)]
     pieces = F.array(*(F.substring("text", (p + 1).cast("int"), F.lit(WINDOW)) for p in places))
-    sample = rows.where(draw < share).select("lang", pieces.alias("pieces")).collect()
+    drawn = rows.where(draw < share).select("lang", "key", pieces.alias("pieces")).dropDuplicates(["lang", "key"])
+    sample = sorted(drawn.collect(), key=lambda r: (r["key"], r["lang"]))
     languages = sorted({r["lang"] for r in sample})
     texts, target = [], []
     for r in sample:

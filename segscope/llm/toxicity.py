@@ -126,7 +126,7 @@ def train_classifier(votes: np.ndarray, posterior: np.ndarray, steps: int = 400,
 
 
 def fit(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", per_class: int = 2500) -> ToxicityModel:
-    """A model from about ``per_class`` labelled texts of each class, chosen by a hash of the text.
+    """A model from about ``per_class`` distinct labelled texts of each class, chosen by a hash of the text.
 
     Labels only help to find voters.  Rows without a text or label don't count; without any,
     every text gets score 0.
@@ -134,9 +134,11 @@ def fit(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", p
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(toxic_col).isNotNull()).select(
         (F.col(toxic_col) != 0).alias("toxic"), F.col(text_col).cast("string").alias("text")
     )
-    counts = dict(rows.groupBy("toxic").count().collect())
+    rows = rows.withColumn("key", F.xxhash64("text"))
+    counts = dict(rows.select("toxic", "key").distinct().groupBy("toxic").count().collect())
     share = F.when(F.col("toxic"), min(1.0, per_class / counts.get(True, 1))).otherwise(min(1.0, per_class / counts.get(False, 1)))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share).collect()
+    drawn = rows.where(F.pmod("key", F.lit(1_000_003)) / 1_000_003 < share).dropDuplicates(["toxic", "key"])
+    sample = sorted(drawn.collect(), key=lambda r: (r["key"], r["toxic"]))
     if not sample:
         return ToxicityModel(Voters(()), np.zeros(len(STYLES)), -30.0)
     texts, toxic = [r["text"] for r in sample], np.array([r["toxic"] for r in sample])

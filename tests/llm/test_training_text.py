@@ -238,6 +238,19 @@ def test_token_totals_count_each_row_once(spark, scratch):
     assert got == dict(want)
 
 
+def test_training_samples_hold_each_text_once(spark, monkeypatch):
+    # Made-up texts; one of each label is copied often.
+    rows = [(f"{name} text {n}", name, int(name == "de")) for name in ("de", "en") for n in range(30) for _ in range(1 if n else 400)]
+    labelled = spark.createDataFrame(rows, "text string, lang string, toxic int").repartition(3)
+    seen = {}
+    monkeypatch.setattr(language_id, "train", lambda windows, target, languages: seen.update(windows=len(windows)))
+    language_id.fit(labelled, windows_per_text=1)
+    assert seen["windows"] == 60
+    monkeypatch.setattr(toxicity, "find_voters", lambda texts, toxic: seen.update(texts=len(texts)) or toxicity.Voters(()))
+    toxicity.fit(labelled)
+    assert seen["texts"] == 60
+
+
 def test_language_and_toxicity_on_held_out_rows(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     langs = jobs.document_languages(spark, root).where("held_out").join(jobs.table(spark, root, "documents").select("doc_id", "lang"), "doc_id")
