@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscope.llm import bpe, decontamination, language_id, line_dedup, quality_rules, repeats, simhash, token_counts, toxicity
+from segscope.llm import bpe, centroid_clusters, decontamination, language_id, line_dedup, quality_rules, repeats, simhash, token_counts, toxicity
 from segscope.llm.storage import checkpoint_folder, stored
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -102,3 +102,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("rule").isNull()).alias("kept"), "rule",
     )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every usable embedding, with distances and a digest of the cluster's centroid."""
+    found = centroid_clusters.cluster_vectors(table(spark, root, "embeddings"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256"))
