@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscope.llm import bpe, centroid_clusters, decontamination, language_id, line_dedup, quality_rules, repeats, simhash, token_counts, toxicity
+from segscope.llm import (
+    bpe,
+    centroid_clusters,
+    decontamination,
+    language_id,
+    line_dedup,
+    quality_rules,
+    repeats,
+    samples,
+    simhash,
+    text_quality,
+    token_counts,
+    toxicity,
+)
 from segscope.llm.storage import checkpoint_folder, stored
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -81,13 +94,20 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all documents; a fifth of them, marked held_out, is not learned from."""
-    docs = table(spark, root, "documents").select("doc_id", "text", (_fold("doc_id", 5) == 0).alias("held_out"))
-    labels = table(spark, root, "labels").where(_fold("doc_id", 5) != 0).select("doc_id", "toxic")
-    model = toxicity.fit(docs.join(labels, "doc_id"))
-    scored = toxicity.score(docs, model)
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    model = toxicity.fit(samples.labelled_texts(docs, labels.where(_fold("doc_id", 5) != 0), "toxic"))
+    scored = toxicity.score(docs.select("doc_id", "text", (_fold("doc_id", 5) == 0).alias("held_out")), model)
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of all documents; a third of them, marked held_out, is not learned from."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    model = text_quality.fit(samples.labelled_texts(docs, labels.where(_fold("doc_id", 3) != 1), "quality"))
+    scored = text_quality.score(docs.select("doc_id", "text", (_fold("doc_id", 3) == 1).alias("held_out")), model)
+    return scored.select("doc_id", "held_out", F.col("text_quality").alias("score"), (F.col("text_quality") >= 0.5).cast("int").alias("predicted"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without lines that are similar to earlier ones."""
     return line_dedup.remove_repeated_lines(table(spark, root, "documents"))

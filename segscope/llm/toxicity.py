@@ -1,14 +1,15 @@
 """Toxicity scores from weak supervision: many voters, a label model over them, a linear classifier.
 
-Voters are word beginnings that labelled texts show to go with toxicity, in any language, and
-fixed patterns of style.  The label model knows no labels: it explains the votes by a hidden
-class, estimates how often each voter is right and which voters repeat each other, and gives
-each text a posterior.  The classifier learns from the posteriors and scores whole texts.
+Voters are word beginnings and patterns of style that labelled texts show to go with toxicity, in
+any language.  The label model explains their votes by a hidden class: it estimates how often each
+voter is right and which voters repeat each other, and gives each text a posterior.  The
+classifier learns from the posteriors and scores whole texts.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 from segscope.llm.annotate import with_text_columns
 
 SHORTEST, LONGEST = 4, 10
+SKETCH = 9
+FIRST_BIAS = -3.0
+BY_CHANCE = 0.01  # voters expected to be found where words have nothing to do with toxicity
 STYLES = (r"!{2,}", r"\?{2,}", r"[A-Z]{4,}", r"[#$%&*]{3,}", r"\b(\w+) \1 \1\b")
 _BLANKS = str.maketrans("\t\n\x0b\f\r", "     ")
 
@@ -38,69 +42,122 @@ def _automaton(beginnings: tuple[str, ...]) -> ahocorasick.Automaton:
 @dataclass(frozen=True)
 class Voters:
     beginnings: tuple[str, ...]
+    styles: tuple[str, ...]
+
+    def __len__(self) -> int:
+        return len(self.beginnings) + len(self.styles)
 
     def votes(self, text: str | None) -> np.ndarray:
         """1 for each voter that says toxic, 0 where it abstains."""
-        out = np.zeros(len(self.beginnings) + len(STYLES))
+        out = np.zeros(len(self))
         text = text or ""
         if self.beginnings:
             for _, number in _automaton(self.beginnings).iter(" " + text.lower().translate(_BLANKS)):
                 out[number] = 1
-        for number, style in enumerate(STYLES, len(self.beginnings)):
+        for number, style in enumerate(self.styles, len(self.beginnings)):
             out[number] = re.search(style, text) is not None
         return out
 
 
+def copy_weights(texts: list[str]) -> np.ndarray:
+    """One over the number of near copies that each text has among ``texts``, itself included.
+
+    A text's smallest hashes of three-word runs stand for it; copies share most of them.
+    """
+    sketches = []
+    for text in texts:
+        words = text.lower().split()
+        runs = map(" ".join, zip(words, words[1:], words[2:]))
+        sketches.append(sorted({zlib.crc32(run.encode("utf-8", "surrogatepass")) for run in runs} or {zlib.crc32(text.encode("utf-8", "surrogatepass"))})[:SKETCH])
+    times = Counter(h for sketch in sketches for h in sketch)
+    return np.array([1 / np.median([times[h] for h in sketch]) for sketch in sketches])
+
+
+def _surprise(inside: float, total: float, share: float) -> float:
+    """How unlikely it is that chance puts ``inside`` of ``total`` texts among the toxic ones, as a logarithm."""
+    rate = min(inside / total, 1 - 1e-9)
+    return total * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share))) if rate > max(0.9, 2 * share) else 0.0
+
+
+def _lengthened(start: str, words: Counter) -> str:
+    """``start`` with all letters that nine in ten of ``words`` go on with, so that it fits fewer harmless words."""
+    while True:
+        longer, times = Counter(), words.total()
+        for word, n in words.items():
+            longer[word[: len(start) + 1]] += n
+        best, n = longer.most_common(1)[0]
+        if n < 0.9 * times or best == start:
+            return start
+        start = best
+
+
 def find_voters(texts: list[str], toxic: np.ndarray, most: int = 256) -> Voters:
-    """Word beginnings that occur in toxic texts more than chance explains, at most ``most`` of them.
+    """Word beginnings and styles that go with toxic texts far more than chance explains, at most ``most`` beginnings.
 
-    Short beginnings come first; a longer one is looked at only where the shorter tells too
-    little.  A beginning counts if, over all that were tried, about one would do as well by chance.
+    Near copies count as one text, or every word of a copied toxic text would look toxic.  Short
+    beginnings come first; a longer one is looked at only where the shorter tells too little.
     """
-    words = [set(t.lower().split()) for t in texts]
-    share = toxic.mean()
+    words, weights = [set(t.lower().split()) for t in texts], copy_weights(texts)
+    share = weights @ toxic / max(weights.sum(), 1)
     if not 0 < share < 1:
-        return Voters(())
+        return Voters((), ())
     found, unclear = {}, None
     for length in range(SHORTEST, LONGEST + 1):
         inside, total = Counter(), Counter()
-        for own, bad in zip(words, toxic):
-            starts = {w[:length] for w in own if len(w) >= length and (unclear is None or w[: length - 1] in unclear)}
-            total.update(starts)
-            if bad:
-                inside.update(starts)
+        for own, bad, weight in zip(words, toxic, weights):
+            for start in {w[:length] for w in own if len(w) >= length and (unclear is None or w[: length - 1] in unclear)}:
+                total[start] += weight
+                inside[start] += weight * bad
+        needed = np.log(len(total) + 1) - np.log(BY_CHANCE)
         unclear = set()
         for start, hits in inside.items():
-            n, rate = total[start], min(hits / total[start], 1 - 1e-9)
-            surprise = n * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share))) if rate > share else 0
-            if surprise > np.log(len(total)) and rate > max(0.7, 2 * share):
+            surprise = _surprise(hits, total[start], share)
+            if surprise > needed:
                 found[start] = surprise
             elif hits >= 3:
                 unclear.add(start)
-    return Voters(tuple(sorted(sorted(found, key=found.get, reverse=True)[:most])))
-
-
-def label_model(votes: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Posterior of each row, and each voter's rate of votes on toxic rows and on others; no labels are used.
-
-    Expectation-maximisation over a hidden class.  Voters that agree more than the class explains
-    count less: a voter's evidence is divided by how many voters it repeats.
+    inside = {start: Counter() for start in found}
+    for own, bad, weight in zip(words, toxic, weights):
+        for word in own if bad else ():
+            for start in {word[:n] for n in range(SHORTEST, LONGEST + 1)} & inside.keys():
+                inside[start][word] += weight
+    found = {_lengthened(start, inside[start]): surprise for start, surprise in found.items()}
+    styles = []
+    for style in STYLES:
+        marked = weights * [re.search(style, t) is not None for t in texts]
+        if marked.any() and _surprise(marked @ toxic, marked.sum(), share) > -np.log(BY_CHANCE):
+            styles.append(style)
+    return Voters(tuple(sorted(sorted(found, key=found.get, reverse=True)[:most])), tuple(styles))
+
+
+def label_model(votes: np.ndarray, known: np.ndarray, share: float, weights: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
+    """Posterior of each row, and each voter's accuracy: how likely a text is toxic if it votes.
+
+    Expectation-maximisation over a hidden class.  A voter starts from its ``known`` accuracy and is
+    judged by what the others say where they vote too, so one that stands alone, as the only one
+    of its language, keeps its own.  An abstention says nothing, as most voters miss most toxic
+    texts.  Voters that agree more than the class explains share their evidence.  Rows without
+    votes get what is left of ``share``, the part of all texts that is toxic.
     """
-    evidence = votes.sum(1)
-    posterior = np.where(evidence > 0, 0.6 + 0.35 * np.minimum(evidence, 3) / 3, 0.02)
-    weight = np.ones(votes.shape[1])
+    rest = np.log(share / (1 - share))
+    accuracy = np.clip(known, share, 0.99)
+    independent = np.ones(len(known))
+    voted, measured = votes.any(1), weights @ votes + 1
     for _ in range(rounds):
-        prior = np.clip(posterior.mean(), 0.01, 0.5)
-        on_toxic = (posterior @ votes + 0.5) / (posterior.sum() + 1)
-        on_others = ((1 - posterior) @ votes + 0.05) / ((1 - posterior).sum() + 1)
-        rest = votes - posterior[:, None] * on_toxic - (1 - posterior)[:, None] * on_others
-        spread = np.sqrt((rest**2).mean(0)) + 1e-6
-        repeats = np.clip((rest.T @ rest) / len(rest) / np.outer(spread, spread), 0, 1)
-        weight = 1 / np.where(repeats > 0.2, repeats, 0).sum(0).clip(1)
-        odds = np.log(prior / (1 - prior))
-        odds = odds + votes @ (weight * np.log(on_toxic / on_others)) + (1 - votes) @ (weight * np.log((1 - on_toxic) / (1 - on_others)))
+        evidence = votes * (np.log(accuracy / (1 - accuracy)) - rest)
+        odds = rest + evidence @ independent
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return posterior, on_toxic, on_others
+        missed = max(share * weights.sum() - weights[voted] @ posterior[voted], 0) / max(weights[~voted].sum(), 1)
+        posterior[~voted] = min(missed, share)
+        others = 1 / (1 + np.exp(-np.clip(rest + evidence.sum(1)[:, None] - evidence, -30, 30)))
+        judged = votes * weights[:, None] * (votes.sum(1) > 1)[:, None]
+        accuracy = np.clip((measured * known + (judged * others).sum(0)) / (measured + judged.sum(0)), share, 0.99)
+        usual = [(p @ votes) / max(p.sum(), 1) for p in (posterior, 1 - posterior)]
+        apart = votes - posterior[:, None] * usual[0] - (1 - posterior)[:, None] * usual[1]
+        spread = np.sqrt((apart**2).mean(0)) + 1e-6
+        repeats = np.clip((apart.T @ apart) / len(apart) / np.outer(spread, spread), 0, 1)
+        independent = 1 / np.where(repeats > 0.5, repeats, 0).sum(0).clip(1)
+    return posterior, accuracy
 
 
 @dataclass(frozen=True)
@@ -114,38 +171,33 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(votes @ self.weights + self.bias)))
 
 
-def train_classifier(votes: np.ndarray, posterior: np.ndarray, steps: int = 400, decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels, by gradient steps scaled to each vote's frequency."""
-    weights, bias = np.zeros(votes.shape[1]), 0.0
+def train_classifier(votes: np.ndarray, posterior: np.ndarray, start: np.ndarray, steps: int = 400, decay: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels, drawn towards ``start``: what each vote says on its own."""
+    weights, bias = start.copy(), FIRST_BIAS
     scale = votes.mean(0) + 1e-3
     for _ in range(steps):
         error = 1 / (1 + np.exp(-(votes @ weights + bias))) - posterior
-        weights -= (votes.T @ error / len(votes) + decay * weights) / scale
+        weights -= (votes.T @ error / len(votes) + decay * (weights - start)) / scale
         bias -= 2 * error.mean()
     return weights, float(bias)
 
 
-def fit(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", per_class: int = 2500) -> ToxicityModel:
-    """A model from about ``per_class`` distinct labelled texts of each class, chosen by a hash of the text.
+def fit(sample: DataFrame) -> ToxicityModel:
+    """A model from a bounded table (label, text) of texts that are toxic (true) or not.
 
-    Labels only help to find voters.  Rows without a text or label don't count; without any,
-    every text gets score 0.
+    Labels only help to find voters and tell their first accuracy.  Without toxic texts every
+    text gets a score near 0.
     """
-    rows = labelled.where(F.col(text_col).isNotNull() & F.col(toxic_col).isNotNull()).select(
-        (F.col(toxic_col) != 0).alias("toxic"), F.col(text_col).cast("string").alias("text")
-    )
-    rows = rows.withColumn("key", F.xxhash64("text"))
-    counts = dict(rows.select("toxic", "key").distinct().groupBy("toxic").count().collect())
-    share = F.when(F.col("toxic"), min(1.0, per_class / counts.get(True, 1))).otherwise(min(1.0, per_class / counts.get(False, 1)))
-    drawn = rows.where(F.pmod("key", F.lit(1_000_003)) / 1_000_003 < share).dropDuplicates(["toxic", "key"])
-    sample = sorted(drawn.collect(), key=lambda r: (r["key"], r["toxic"]))
-    if not sample:
-        return ToxicityModel(Voters(()), np.zeros(len(STYLES)), -30.0)
-    texts, toxic = [r["text"] for r in sample], np.array([r["toxic"] for r in sample])
+    rows = sorted((r["text"] or "", r["label"]) for r in sample.select("label", "text").collect())
+    texts, toxic = [text for text, _ in rows], np.array([label for _, label in rows], float)
     voters = find_voters(texts, toxic)
-    votes = np.array([voters.votes(t) for t in texts])
-    posterior, _, _ = label_model(votes)
-    return ToxicityModel(voters, *train_classifier(votes, posterior))
+    if not len(voters):
+        return ToxicityModel(voters, np.zeros(0), -30.0)
+    votes, weights = np.array([voters.votes(t) for t in texts]), copy_weights(texts)
+    share = weights @ toxic / weights.sum()
+    known = (weights * toxic @ votes + 0.5) / (weights @ votes + 1)
+    posterior, accuracy = label_model(votes, known, share, weights)
+    return ToxicityModel(voters, *train_classifier(votes, posterior, np.log(accuracy / (1 - accuracy)) - FIRST_BIAS))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

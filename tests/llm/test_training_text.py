@@ -19,7 +19,9 @@ from segscope.llm import (
     line_dedup,
     quality_rules,
     repeats,
+    samples,
     simhash,
+    text_quality,
     token_counts,
     toxicity,
 )
@@ -246,19 +248,58 @@ def test_training_samples_hold_each_text_once(spark, monkeypatch):
     monkeypatch.setattr(language_id, "train", lambda windows, target, languages: seen.update(windows=len(windows)))
     language_id.fit(labelled, windows_per_text=1)
     assert seen["windows"] == 60
-    monkeypatch.setattr(toxicity, "find_voters", lambda texts, toxic: seen.update(texts=len(texts)) or toxicity.Voters(()))
-    toxicity.fit(labelled)
-    assert seen["texts"] == 60
 
 
-def test_language_and_toxicity_on_held_out_rows(spark, data_dir):
+def test_labelled_samples_are_bounded(spark):
+    # Made-up texts; one id is repeated often, some ids lack a label or a document.
+    docs = spark.createDataFrame([(n, f"text {n}") for n in range(60) for _ in range(1 if n else 400)] + [(None, "x"), (60, None)], TEXTS)
+    labels = spark.createDataFrame([(n, n % 2) for n in range(50)] + [(60, 1), (70, 1), (None, 1), (51, None)], "doc_id long, toxic int")
+    drawn = samples.labelled_texts(docs, labels, "toxic").collect()
+    assert sorted((r.text, r.label) for r in drawn) == sorted([(f"text {n}", n % 2 == 1) for n in range(50)] + [("", True)])
+    few = samples.labelled_texts(docs, labels, "toxic", per_class=7)
+    assert few.where("label").count() <= 7 and few.where("not label").count() == 7
+
+
+def test_near_copies_count_as_one_text():
+    draw = random.Random(1)
+    texts = [" ".join(str(draw.randint(0, 999)) for _ in range(60)) for _ in range(20)]
+    copies = [texts[0] + f" {n}" for n in range(30)]
+    weights = toxicity.copy_weights(texts + copies + ["", "a"])
+    assert abs(weights[20:50].sum() + weights[0] - 1) < 0.1 and all(weights[1:20] == 1) and all(weights[50:] == 1)
+
+
+def test_languages_on_held_out_rows(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     langs = jobs.document_languages(spark, root).where("held_out").join(jobs.table(spark, root, "documents").select("doc_id", "lang"), "doc_id")
     assert langs.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.97
-    toxic = jobs.toxicity_scores(spark, root).where("held_out").join(jobs.table(spark, root, "labels"), "doc_id")
-    rows = toxic.select("predicted", "toxic").collect()
-    assert np.mean([r.predicted == r.toxic for r in rows]) > 0.9
     odd = table(spark, [None, "", "123 ..."])
     assert {r.lang_pred for r in language_id.identify(odd, None).collect()} == {"und"}
-    empty = toxicity.fit(spark.createDataFrame([], "text string, toxic int"))
-    assert all(r.toxicity < 0.5 for r in toxicity.score(odd, empty).collect())
+
+
+def test_toxicity_and_quality_on_held_out_rows(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    labels = jobs.table(spark, root, "labels")
+    for scores, label, fewest in ((jobs.toxicity_scores, "toxic", 0.9), (jobs.quality_scores, "quality", 0.98)):
+        held = scores(spark, root).where("held_out").join(labels, "doc_id")
+        right = {r[0]: r[1] for r in held.groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("double"))).collect()}
+        assert right[0] > (0.99 if label == "toxic" else fewest) and right[1] >= fewest, (label, right)
+
+
+def test_scores_without_labels_or_texts(spark):
+    odd = table(spark, [None, "", "123 ..."])
+    nothing = spark.createDataFrame([], "label boolean, text string")
+    assert all(r.toxicity < 0.5 for r in toxicity.score(odd, toxicity.fit(nothing)).collect())
+    good = spark.createDataFrame([(True, "one"), (True, None)], "label boolean, text string")
+    assert all(r.text_quality > 0.5 for r in text_quality.score(odd, text_quality.fit(good)).collect())
+    both = good.union(spark.createDataFrame([(False, "bad bad bad")] * 6, "label boolean, text string"))
+    model = text_quality.fit(both)
+    assert all(0 <= r.text_quality <= 1 for r in text_quality.score(odd, model).collect())
+    assert model.score(["bad bad bad"])[0] < 0.5
+
+
+def test_hinge_model_solves_its_dual():
+    # Two separable groups and one shared indicator; the margin rows must lie at distance one.
+    rows = [np.array(r) for r in ([0, 2], [0], [1, 2], [1])]
+    weights, bias = text_quality.fit_hinge(rows, np.array([True, True, False, False]), np.ones(3), cost=100.0, passes=500)
+    values = [weights[r].sum() / np.sqrt(len(r)) + bias for r in rows]
+    assert values[0] > 0.95 and values[1] > 0.95 and values[2] < -0.95 and values[3] < -0.95
