@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from segscope.functions.joins import join_small
 from segscope.functions.numeric import any_missing
-from segscope.spec import CUSTOMER_KEY, Axis
+from segscope.spec import CUSTOMER_KEY, GROUP_KEYS, Axis
 
 # Distance-to-affinity links the project offers.
 LINKS = {
@@ -56,6 +56,11 @@ def squared_euclidean(features, prefix: str = "_c_") -> Column:
 METRICS = {"euclidean": euclidean, "squared_euclidean": squared_euclidean}
 
 
+def centre_keys(centroids: DataFrame) -> list[str]:
+    """What a centre holds for: its market, and its quarter if the table names one."""
+    return [c for c in GROUP_KEYS if c in centroids.columns]
+
+
 def checked_centroids(centroids: DataFrame, features, prefix: str = "_c_") -> DataFrame:
     """Centroid coordinates renamed with ``prefix``; a missing coordinate fails the job."""
     types = dict(centroids.dtypes)
@@ -65,7 +70,7 @@ def checked_centroids(centroids: DataFrame, features, prefix: str = "_c_") -> Da
         F.lit(True),
     )
     return centroids.where(guard).select(
-        "marketplace_id",
+        *centre_keys(centroids),
         F.col("cluster_id"),
         *[F.col(f).cast("double").alias(prefix + f) for f in features],
     )
@@ -82,7 +87,7 @@ def centroid_distances(
     """One row per prepared row and centroid of its market, with ``distance``."""
     dist = metric if callable(metric) else METRICS[metric]
     cents = checked_centroids(centroids, features)
-    pairs = join_small(prepared, cents, ["marketplace_id"], "inner")
+    pairs = join_small(prepared, cents, centre_keys(centroids), "inner")
     return pairs.select(*key, *carry, "cluster_id", dist(features).alias("distance"))
 
 

@@ -47,6 +47,7 @@ class SegmentationRun:
         profiles: DataFrame | None = None,
         months: int = REFRESH_MONTHS,
         years: int = HISTORY_YEARS,
+        model: str | None = None,
     ):
         tune_for_wide_plans(spark)
         self.spark = spark
@@ -59,6 +60,16 @@ class SegmentationRun:
         self._profiles = profiles
         self.months = months
         self.years = years
+        # Folder with the centroid tables, if not that of the other tables.
+        self.model = model
+
+    def with_model(self, folder: str) -> SegmentationRun:
+        """A run over the same prepared rows with the centroids stored in ``folder``."""
+        run = SegmentationRun(
+            self.spark, self.root, self.markets, self.period_ends, self.link, self.spec, self.exact, self._profiles, self.months, self.years, folder
+        )
+        run.__dict__.update(current=self.current, prepared=self.prepared)
+        return run
 
     def table(self, name: str) -> DataFrame:
         return tb.read_table(self.spark, self.root, name)
@@ -86,7 +97,8 @@ class SegmentationRun:
         return persist_fresh(feat.prepare_features(self.current, self.spec))
 
     def centroids(self, axis) -> DataFrame:
-        return self.scoped(self.table(CENTROID_TABLES[axis.name]), with_period=False)
+        """The run's centres; a table with ``period_end`` has centres for each quarter."""
+        return self.scoped(tb.read_table(self.spark, self.model or self.root, CENTROID_TABLES[axis.name]))
 
     @cached_property
     def scores(self) -> dict[str, DataFrame]:
