@@ -1,137 +1,184 @@
-"""The quarterly refresh: score, snapshot, quartiles, transitions, titles, dashboard.
-
-A refresh covers some markets and quarter ends in one pass: every statistic is
-per market and quarter, so one Spark run computes all of them at once and
-writes each output once, partitioned by market and quarter.  Writes use
-dynamic partition overwrite, so a rerun replaces exactly the market-quarters it
-covers.  After all outputs of a market-quarter are written, it is recorded in a
-progress table; a restarted refresh skips recorded market-quarters.
-
-Transitions compare each quarter's snapshot with the previous quarter's:
-computed in the same run when that quarter is part of it, else read back from
-the written snapshots, else taken from the stored label history.
-
-Output layout under ``out_dir``::
-
-    scores/axis=<genre|habit>/marketplace_id=/period_end=/   parquet
-    assignments/marketplace_id=/period_end=/                 parquet
-    snapshots/marketplace_id=/period_end=/                   parquet
-    transitions/marketplace_id=/period_end=/                 parquet (long probabilities)
-    transition_matrices/marketplace_id=/period_end=/         csv with header
-    top_titles/marketplace_id=/period_end=/                  csv with header
-    dashboard/marketplace_id=/period_end=/                   csv with header
-    _progress/                                               parquet (finished market-quarters)
+"""The quarterly refresh: scores, labels, sizes, profiles, transitions, titles, dashboard.
+
+Quarters are refreshed in date order, all markets of a quarter in one pass, so that each finds the
+labels of the quarter before.  A pass writes its outputs to folders of its own and then enters its
+market-quarters in a ledger, with the version of the deliveries they cover.  Readers go by the
+ledger: they see all outputs of a pass or none, and an output that has become empty is empty.  A
+refresh that was stopped goes on with the first quarter that is not in the ledger; one without new
+deliveries does nothing.  A late delivery renews its quarter and the next one, which compares itself
+with it.
+
+Layout under ``out_dir``::
+
+    <output>/run=<pass>/marketplace_id=/period_end=/   scores, assignments, labels: parquet
+                                                       labels_csv: one file, no header
+                                                       reports: one sorted CSV file with header
+    _ledger/                                           finished market-quarters
+
+Folders of passes that the ledger no longer names can be deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.functions.dates import previous_period_end
-from segscope.functions.joins import join_small
+from segscope.operators import reports as rep
 from segscope.operators import titles as ti
 from segscope.operators import transitions as tr
+from segscope.plans import ledger
 from segscope.plans.context import SegmentationRun
-from segscope.plans.exports import export_snapshot, snapshot_file_name
-from segscope.plans.reports import dashboard_of
-from segscope.plans.scoring import stamp_assignments
+from segscope.plans.reports import dashboard_of, profile_metrics
+from segscope.plans.scoring import segment_sizes_of, stamp_assignments
 from segscope.sources import tables as tb
-from segscope.sources.delimited import TEXT_OPTIONS, job_folder, path_exists, write_partitioned
-from segscope.spec import GROUP_KEYS, HISTORY_YEARS, REFRESH_MONTHS
+from segscope.sources.delimited import TEXT_OPTIONS, job_folder, write_group_files
+from segscope.spec import AXES, GROUP_KEYS, HISTORY_YEARS, PROFILE_REPORT_METRICS, REFRESH_MONTHS, SNAPSHOT_COLUMNS
 
 PARTS = list(GROUP_KEYS)
+TABLES = ("genre_scores", "habit_scores", "assignments", "labels")
+# Reports and the columns that their files are sorted by.
+REPORTS = {
+    "genre_sizes": ("segment_id",),
+    "habit_sizes": ("segment_id",),
+    "genre_profile": ("segment_id", "is_high_streamer", "quartile", "metric"),
+    "habit_profile": ("segment_id", "is_high_streamer", "quartile", "metric"),
+    "genre_transitions": ("prev_label",),
+    "habit_transitions": ("prev_label",),
+    "top_titles": ("segment_genre_id", "content_type", "rank_by_hours"),
+    "dashboard": ("Segment", "Category", "Statistic"),
+}
+OUTPUTS = (*TABLES, "labels_csv", *REPORTS)
+WRITES_AT_ONCE = 4
+COUNTS = ("current_profiles", "prepared", "high_streamers", "assigned")
+
+
+def _ledger(out_dir: str) -> str:
+    return f"{out_dir}/_ledger"
+
+
+def stored_output(spark: SparkSession, out_dir: str, output: str) -> DataFrame | None:
+    """The published rows of a table output, None before the first refresh."""
+    entries = ledger.latest_entries(spark, _ledger(out_dir))
+    if entries is None:
+        return None
+    named = F.broadcast(entries.select("run", *PARTS))
+    return spark.read.parquet(f"{out_dir}/{output}").join(named, ["run", *PARTS]).drop("run")
+
+
+def previous_labels(run: SegmentationRun, end: dt.date, out_dir: str) -> DataFrame:
+    """Labels of the quarter before ``end``: published ones, else newly computed ones, else the stored history."""
+    before = previous_period_end(end, run.months)
+    markets, pieces = set(run.markets), []
+    published = stored_output(run.spark, out_dir, "labels")
+    if published is not None:
+        published = published.where((F.col("period_end") == F.lit(before)) & F.col("marketplace_id").isin(run.markets))
+        found = {r[0] for r in published.select("marketplace_id").distinct().collect()}
+        pieces, markets = [published], markets - found
+    profiles = run.table(tb.PROFILES).where(F.col("period_end") == F.lit(before))
+    profiled = {r[0] for r in profiles.select("marketplace_id").distinct().collect()} & markets
+    if profiled:
+        pieces.append(SegmentationRun(run.spark, run.root, sorted(profiled), [before], months=run.months, years=run.years, model=run.model).assigned)
+    history = run.table(tb.LABEL_HISTORY)
+    pieces.append(history.where((F.col("period_end") == F.lit(before)) & F.col("marketplace_id").isin(sorted(markets - profiled))))
+    return reduce(DataFrame.unionByName, [tr.snapshot_labels(p) for p in pieces])
+
+
+def transition_tables(run: SegmentationRun, end: dt.date, out_dir: str) -> dict[str, DataFrame]:
+    """For each axis the matrix of transition probabilities: a row for each previous label, a column for each segment."""
+    aligned = tr.align(previous_labels(run, end, out_dir), tr.snapshot_labels(run.assigned))
+    matrix = tr.transition_matrix(tr.transition_probabilities(tr.transition_counts(aligned))).withColumn("period_end", F.lit(end))
+    out = {}
+    for axis in AXES:
+        segments = sorted(r[0] for r in run.centroids(axis).select("cluster_id").distinct().collect())
+        cells = [F.col("cells")[label].alias(label) for label in (*map(str, segments), "churned")]
+        out[f"{axis.name}_transitions"] = matrix.where(F.col("axis") == axis.name).select(*PARTS, "prev_label", *cells)
+    return out
+
+
+def refresh_outputs(run: SegmentationRun, end: dt.date, out_dir: str) -> dict[str, DataFrame]:
+    """All outputs of the run's markets for the quarter ``end``."""
+    sizes = segment_sizes_of(run.assigned)
+    profiles = rep.profile_rollup(profile_metrics(run, run.snapshot, PROFILE_REPORT_METRICS[3:]), PROFILE_REPORT_METRICS)
+    views = ti.viewing_rows(run.scoped(run.table(tb.VIEWS)))
+    snapshot = run.snapshot.select(*SNAPSHOT_COLUMNS)
+    out = {
+        "assignments": stamp_assignments(run.assigned, run.years).withColumn("period_end", F.col("profile_end")),
+        "labels": snapshot,
+        # The keys are folders, and columns of the file as well.
+        "labels_csv": snapshot.select(*(F.col(c).alias(f"{c}_" if c in PARTS else c) for c in SNAPSHOT_COLUMNS), *PARTS),
+        "top_titles": ti.top_titles(ti.rank_titles(ti.title_stats(ti.label_views(views, run.assigned)))),
+        "dashboard": dashboard_of(run, keep_keys=True),
+    }
+    for axis in AXES:
+        out[f"{axis.name}_scores"] = run.scores[axis.name].select(*PARTS, "customer_id", "cluster_id", "is_high_streamer", "distance", "probability")
+        out[f"{axis.name}_sizes"] = sizes.where(F.col("axis") == axis.name).drop("axis")
+        out[f"{axis.name}_profile"] = profiles.where(F.col("axis") == axis.name).drop("axis")
+    return out | transition_tables(run, end, out_dir)
+
+
+def write_output(df: DataFrame, out_dir: str, output: str, name: str) -> None:
+    """Stores one output of a pass: tables in even parts, files sorted and one for each market-quarter."""
+    path = f"{out_dir}/{output}/run={name}"
+    if output in TABLES:
+        df.hint("rebalance", *PARTS).write.partitionBy(*PARTS).parquet(path)
+    else:
+        write_group_files(df, path, PARTS, REPORTS.get(output, ("customer_id",)), header=output in REPORTS)
+
+
+def summary_of(run: SegmentationRun) -> DataFrame:
+    """Per market-quarter: current profiles, prepared rows, high streamers, assignments."""
+    counted = [
+        run.current.groupBy(*PARTS).agg(F.count("*").alias("current_profiles")),
+        run.prepared.groupBy(*PARTS).agg(F.count("*").alias("prepared"), F.count_if(F.col("is_high_streamer") == 1).alias("high_streamers")),
+        run.assigned.groupBy(*PARTS).agg(F.count("*").alias("assigned")),
+    ]
+    return reduce(lambda a, b: a.join(b, PARTS, "full"), counted)
 
 
-def _write_csv_partitioned(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**TEXT_OPTIONS)
-        .option("header", True)
-        .partitionBy(*PARTS)
-        .csv(path)
-    )
-
-
-def _written_snapshots(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    path = f"{out_dir}/snapshots"
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
-def finished(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    path = f"{out_dir}/_progress"
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
-def transitions_for(run: SegmentationRun, out_dir: str) -> DataFrame:
-    """Transition probabilities from each computed quarter's previous quarter."""
-    computed = tr.snapshot_labels(run.snapshot)
-    pieces = [computed]
-    written = _written_snapshots(run.spark, out_dir)
-    if written is not None:
-        pieces.append(join_small(tr.snapshot_labels(run.scoped(written, with_period=False)),
-                                 computed.select("period_end").distinct(), ["period_end"], "left_anti"))
-    stored = tr.snapshot_labels(run.scoped(run.table(tb.LABEL_HISTORY), with_period=False))
-    have = reduce(DataFrame.unionByName, pieces)
-    pieces.append(join_small(stored, have.select("period_end").distinct(), ["period_end"], "left_anti"))
-    labels = reduce(DataFrame.unionByName, pieces)
-    # Only pairs that end in a quarter of this run, each with its true previous quarter.
-    ends = sorted(run.period_ends or [r[0] for r in run.raw_profiles.select("period_end").distinct().collect()])
-    wanted = run.spark.createDataFrame(
-        [(previous_period_end(e, run.months), e) for e in ends], "prev_period_end date, period_end date"
-    )
-    keep = labels.join(
-        F.broadcast(wanted.select(F.col("prev_period_end").alias("period_end")).union(wanted.select("period_end"))
-                    .distinct()),
-        "period_end",
-    )
-    aligned = tr.consecutive_pairs(keep)
-    aligned = join_small(aligned, wanted, ["prev_period_end", "period_end"], "inner")
-    keys = ("prev_period_end", "period_end")
-    return tr.transition_probabilities(tr.transition_counts(aligned, keys), keys)
-
-
-def write_refresh(
-    run: SegmentationRun, out_dir: str, single_files: bool = False, only_ends=None
+def refresh_quarter(
+    spark: SparkSession, root: str, out_dir: str, end: dt.date, versions: dict[int, int], months: int = REFRESH_MONTHS, years: int = HISTORY_YEARS
 ) -> None:
-    """Write every output of the run's market-quarters, then record them as finished.
-
-    With ``only_ends``, the run may compute more quarters (a previous quarter
-    for the transitions) but writes the outputs of these quarter ends only.
-    """
-
-    def scope(df: DataFrame) -> DataFrame:
-        return df if only_ends is None else df.where(F.col("period_end").isin(list(only_ends)))
-
-    for axis, scores in run.scores.items():
-        table = scores.select(
-            "marketplace_id", "period_end", "customer_id", "cluster_id", "is_high_streamer", "distance", "probability"
-        )
-        write_partitioned(scope(table), f"{out_dir}/scores/axis={axis}", PARTS)
-    assignments = stamp_assignments(run.assigned, run.years).withColumn("period_end", F.col("profile_end"))
-    write_partitioned(scope(assignments), f"{out_dir}/assignments", PARTS)
-    write_partitioned(scope(run.snapshot), f"{out_dir}/snapshots", PARTS)
-    if single_files:
-        for row in scope(run.snapshot).select(*PARTS).distinct().collect():
-            one = run.snapshot.where(
-                (F.col("marketplace_id") == row["marketplace_id"]) & (F.col("period_end") == row["period_end"])
-            )
-            name = snapshot_file_name(row["marketplace_id"], row["period_end"])
-            export_snapshot(one, f"{out_dir}/snapshot_files/{name}")
-    probs = scope(transitions_for(run, out_dir))
-    write_partitioned(probs, f"{out_dir}/transitions", PARTS)
-    matrix = tr.transition_matrix(probs, extra_keys=("prev_period_end", "period_end"))
-    _write_csv_partitioned(matrix.withColumn("cells", F.to_json("cells")), f"{out_dir}/transition_matrices")
-    views = ti.viewing_rows(run.scoped(run.table(tb.VIEWS)))
-    ranked = ti.rank_titles(ti.title_stats(ti.label_views(views, run.assigned)))
-    _write_csv_partitioned(scope(ti.top_titles(ranked)), f"{out_dir}/top_titles")
-    _write_csv_partitioned(scope(dashboard_of(run, keep_keys=True)), f"{out_dir}/dashboard")
-    done = scope(run.assigned).select(*PARTS).distinct().withColumn("finished_at", F.current_timestamp())
-    write_partitioned(done, f"{out_dir}/_progress", PARTS)
+    """Refreshes the markets in ``versions`` for one quarter and enters them, with these versions, in the ledger."""
+    run = SegmentationRun(spark, root, sorted(versions), [end], months=months, years=years)
+    name = f"{end:%Y%m%d}-{uuid.uuid4().hex[:12]}"
+    outputs = refresh_outputs(run, end, out_dir)
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        list(pool.map(lambda output: write_output(outputs[output], out_dir, output, name), OUTPUTS))
+    covered = spark.createDataFrame([(market, end, version, name) for market, version in versions.items()], "marketplace_id int, period_end date, version long, run string")
+    counts = covered.join(summary_of(run), PARTS, "left")
+    ledger.add_entries(counts.select(*covered.columns, *(F.coalesce(c, F.lit(0)).alias(c) for c in COUNTS)), _ledger(out_dir))
+    run.release()
+
+
+def input_versions(spark: SparkSession, root: str, months: int, years: int) -> dict[ledger.Quarter, int]:
+    """Version of all that each market-quarter's outputs depend on, the quarter before included."""
+    profiles, views = (ledger.delivery_versions(tb.read_table(spark, root, t)) for t in (tb.PROFILES, tb.VIEWS))
+    small = [ledger.table_version(tb.read_table(spark, root, t)) for t in (tb.GENRE_CENTROIDS, tb.HABIT_CENTROIDS, tb.SEGMENT_NAMES, tb.LABEL_HISTORY)]
+    before = {(m, e): profiles.get((m, previous_period_end(e, months)), 0) for m, e in profiles}
+    return ledger.combined(spark, profiles, before, views, *small, months, years, quarters=sorted(profiles))
+
+
+def refresh(
+    spark: SparkSession, root: str, out_dir: str, markets=None, ends=None, months: int = REFRESH_MONTHS, years: int = HISTORY_YEARS
+) -> DataFrame:
+    """Refreshes every market-quarter whose deliveries the ledger doesn't cover yet; returns the ledger's newest entries."""
+    wanted = {
+        (m, e): version
+        for (m, e), version in input_versions(spark, root, months, years).items()
+        if (markets is None or m in markets) and (ends is None or e in ends)
+    }
+    entries = ledger.latest_entries(spark, _ledger(out_dir))
+    done = {} if entries is None else {(r["marketplace_id"], r["period_end"]): r["version"] for r in entries.collect()}
+    pending = {q: version for q, version in wanted.items() if done.get(q) != version}
+    for end in sorted({e for _, e in pending}):
+        refresh_quarter(spark, root, out_dir, end, {m: v for (m, e), v in pending.items() if e == end}, months, years)
+    return ledger.latest_entries(spark, _ledger(out_dir))
 
 
 def segment_refresh(
@@ -143,54 +190,36 @@ def segment_refresh(
     years: int = HISTORY_YEARS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """One market's quarterly refresh; returns its label snapshot for the quarter.
-
-    The previous quarter is profiled in the same run when its profiles exist,
-    so the transition report compares two snapshots computed the same way.
-    """
-    end_date = dt.date.fromisoformat(end)
-    prev = previous_period_end(end_date, months)
-    out_dir = out_dir or job_folder(spark, "refresh", root)
-    run = SegmentationRun(
-        spark, root, markets=[marketplace_id], period_ends=[prev, end_date], months=months, years=years
-    )
-    write_refresh(run, out_dir, single_files=True, only_ends=[end_date])
-    return run.snapshot.where(F.col("period_end") == F.lit(end_date))
-
-
-def refresh_summary(run: SegmentationRun) -> DataFrame:
-    """Per market-quarter: current profiles, prepared rows, high streamers, assignments."""
-    cur = run.current.groupBy(*PARTS).agg(F.count(F.lit(1)).alias("current_profiles"))
-    prep = run.prepared.groupBy(*PARTS).agg(
-        F.count(F.lit(1)).alias("prepared"), F.count_if(F.col("is_high_streamer") == 1).alias("high_streamers")
-    )
-    assigned = run.assigned.groupBy(*PARTS).agg(F.count(F.lit(1)).alias("assigned"))
-    out = cur.join(prep, PARTS, "left").join(assigned, PARTS, "left")
-    return out.select(
-        *PARTS,
-        "current_profiles",
-        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("prepared", "high_streamers", "assigned")],
-    )
+    """One market's quarterly refresh; returns its stored label snapshot for the quarter."""
+    out_dir = out_dir or job_folder(spark, "segment_refresh", root)
+    date = dt.date.fromisoformat(end)
+    refresh(spark, root, out_dir, [marketplace_id], [date], months, years)
+    labels = stored_output(spark, out_dir, "labels").where((F.col("marketplace_id") == marketplace_id) & (F.col("period_end") == F.lit(date)))
+    return labels.select(*SNAPSHOT_COLUMNS)
 
 
 def refresh_all_markets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh every market and quarter of the profile table; one summary row per run.
-
-    All unfinished market-quarters are computed in one run, so every quarter's
-    previous snapshot is computed alongside it (or read from the written
-    snapshots, or from the stored history before the first profiled quarter).
-    Market-quarters already recorded as finished are not recomputed.
-    """
-    out_dir = out_dir or job_folder(spark, "refresh_all", root)
-    profiles = tb.read_table(spark, root, tb.PROFILES)
-    groups = profiles.select(*PARTS).distinct()
-    done = finished(spark, out_dir)
-    todo = groups if done is None else groups.join(done.select(*PARTS), PARTS, "left_anti")
-    pending = todo.collect()
-    if pending:
-        markets = sorted({r["marketplace_id"] for r in pending})
-        ends = sorted({r["period_end"] for r in pending})
-        run = SegmentationRun(spark, root, markets=markets, period_ends=ends)
-        write_refresh(run, out_dir)
-        run.release()
-    return refresh_summary(SegmentationRun(spark, root))
+    """Refreshes every market and quarter of the profile table; one summary row for each."""
+    entries = refresh(spark, root, out_dir or job_folder(spark, "full_refresh", root))
+    return entries.select(*PARTS, *COUNTS)
+
+
+def refresh_outputs_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every stored output of a full refresh, with its path and the rows that are in it."""
+    out_dir = out_dir or job_folder(spark, "full_refresh", root)
+    entries = refresh(spark, root, out_dir).select("run", *PARTS)
+    keys = "run string, marketplace_id int, period_end date"
+    counts = []
+    for output in OUTPUTS:
+        path = f"{out_dir}/{output}"
+        if output in TABLES:
+            rows = spark.read.schema(keys).parquet(path)
+        else:
+            rows = spark.read.options(**TEXT_OPTIONS, header=output in REPORTS, multiLine=True).schema(f"first string, {keys}").csv(path)
+        counts.append(rows.groupBy("run", *PARTS).agg(F.count("*").alias("rows")).withColumn("output", F.lit(output)))
+    stored = reduce(DataFrame.unionByName, counts)
+    listed = entries.withColumn("output", F.explode(F.array(*map(F.lit, OUTPUTS))))
+    path = F.concat_ws("/", F.lit(out_dir), "output", F.concat(F.lit("run="), "run"), *(F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in PARTS))
+    return listed.join(stored, ["run", *PARTS, "output"], "left").select(
+        *PARTS, "output", path.alias("path"), F.coalesce("rows", F.lit(0)).alias("rows")
+    )

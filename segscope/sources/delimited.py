@@ -134,9 +134,14 @@ def write_single_csv(
     return path
 
 
-def write_report(df: DataFrame, path: str, order_by) -> str:
-    """A small report as one CSV file with a header, sorted on its keys (NULLs first)."""
-    return write_single_csv(df, path, header=True, order_by=order_by)
+def write_group_files(df: DataFrame, path: str, keys, order_by, header: bool = True, sep: str = ",") -> None:
+    """One sorted CSV file for each group of ``keys``, all in one job; nulls come first.
+
+    Each file is ``<path>/<key>=<value>/.../part-*.csv``.  Executors write them, one task a file.
+    """
+    keys = list(keys)
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *(c for c in order_by if c not in keys))
+    ordered.write.mode("overwrite").options(**TEXT_OPTIONS).option("sep", sep).option("header", header).partitionBy(*keys).csv(path)
 
 
 def output_root(spark: SparkSession) -> str:
