@@ -13,7 +13,7 @@ aggregate, never a window over a whole bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OBJECT_KEY = ("bucket", "object_key")
@@ -75,3 +75,14 @@ def current_state(entries: DataFrame) -> DataFrame:
         "versions",
         "markers",
     )
+
+
+def roll_back(entries: DataFrame, until: Column) -> DataFrame:
+    """Per key: the versions in place at the time ``until`` and now, and what brings the earlier one back.
+
+    The newest entry up to the time, beside the newest of all, tells both states in one pass.
+    """
+    states = entries.groupBy(*OBJECT_KEY).agg(_newest(F.col("last_modified") <= until).alias("then"), _newest().alias("now"))
+    then, now = (F.when(~F.col(f"{s}.is_delete_marker"), F.col(f"{s}.version_id")) for s in ("then", "now"))
+    action = F.when(then.eqNullSafe(now), "keep").when(then.isNull(), "delete").otherwise("restore")
+    return states.select(*OBJECT_KEY, then.alias("version_then"), now.alias("version_now"), action.alias("action"))

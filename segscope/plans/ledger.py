@@ -50,3 +50,12 @@ def latest_entries(spark: SparkSession, path: str) -> DataFrame | None:
 def add_entries(entries: DataFrame, path: str) -> None:
     """Adds finished market-quarters; all of them appear at once."""
     entries.withColumn("finished_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(path)
+
+
+def published(spark: SparkSession, ledger_path: str, table_path: str) -> DataFrame | None:
+    """The rows of a table (stored by run, market and quarter) that the ledger names, None before its first entry."""
+    entries = latest_entries(spark, ledger_path)
+    if entries is None:
+        return None
+    named = F.broadcast(entries.select("run", *GROUP_KEYS))
+    return spark.read.parquet(table_path).join(named, ["run", *GROUP_KEYS]).drop("run")

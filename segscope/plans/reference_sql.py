@@ -587,7 +587,7 @@ ranked AS (
   FROM pairs)
 SELECT tconst, rank, neighbour_tconst, similarity FROM ranked WHERE rank <= 10"""
 
-TRANSITIONS_ALL_PERIODS_SQL = f"""WITH {SCORES_CTE},
+ALL_LABELS_CTE = f"""{SCORES_CTE},
 computed_ends AS (SELECT DISTINCT period_end FROM viewer_profiles),
 labels AS (
   SELECT period_end, marketplace_id, 'genre' AS axis, customer_id, min(segment_genre_id) AS segment
@@ -598,7 +598,9 @@ labels AS (
   FROM label_history WHERE segment_habit_id IS NOT NULL
     AND period_end NOT IN (SELECT period_end FROM computed_ends) GROUP BY ALL
   UNION ALL SELECT period_end, marketplace_id, 'genre', customer_id, segment_genre_id FROM assigned
-  UNION ALL SELECT period_end, marketplace_id, 'habit', customer_id, segment_habit_id FROM assigned),
+  UNION ALL SELECT period_end, marketplace_id, 'habit', customer_id, segment_habit_id FROM assigned)"""
+
+TRANSITIONS_ALL_PERIODS_SQL = f"""WITH {ALL_LABELS_CTE},
 periods AS (
   SELECT lag(period_end) OVER (ORDER BY period_end) AS prev_period_end, period_end
   FROM (SELECT DISTINCT period_end FROM labels)),
@@ -675,3 +677,44 @@ FROM v GROUP BY ALL"""
 
 SCORE_PROFILES_STREAM_SQL = f"""WITH {SCORES_CTE}
 SELECT {K}, segment_genre_id, segment_habit_id, is_high_streamer FROM assigned"""
+
+
+CUSTOMER_SEGMENT_HISTORY_SQL = f"""WITH {ALL_LABELS_CTE},
+marked AS (
+  SELECT *, coalesce(lag(segment) OVER w = segment
+    AND lag(period_end) OVER w = last_day(period_end - INTERVAL 3 MONTH), false) AS goes_on
+  FROM labels WINDOW w AS (PARTITION BY marketplace_id, customer_id, axis ORDER BY period_end)),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (
+    PARTITION BY marketplace_id, customer_id, axis ORDER BY period_end) AS stay
+  FROM marked)
+SELECT marketplace_id, customer_id, axis, any_value(segment) AS segment_id, min(period_end) AS valid_from,
+  max(period_end) AS valid_to, count(*) AS quarters, max(period_end) = DATE '2025-12-31' AS is_current
+FROM numbered GROUP BY marketplace_id, customer_id, axis, stay"""
+
+SEGMENT_RETENTION_SQL = f"""WITH {ALL_LABELS_CTE},
+entry AS (
+  SELECT marketplace_id, axis, customer_id, min(period_end) AS entry_period_end, arg_min(segment, period_end) AS entry_segment
+  FROM labels GROUP BY ALL),
+ends AS (SELECT period_end FROM viewer_profiles UNION SELECT period_end FROM label_history),
+frame AS (
+  SELECT e.*, q.period_end, l.segment FROM entry e JOIN ends q ON q.period_end >= e.entry_period_end
+  LEFT JOIN labels l ON l.period_end = q.period_end AND l.marketplace_id = e.marketplace_id
+    AND l.axis = e.axis AND l.customer_id = e.customer_id)
+SELECT marketplace_id, axis, entry_period_end, entry_segment, period_end, count(*) AS entered,
+  count(segment) AS active, count(*) FILTER (WHERE segment = entry_segment) AS loyal, count(segment) / count(*) AS retention
+FROM frame GROUP BY marketplace_id, axis, entry_period_end, entry_segment, period_end"""
+
+ROLL_BACK_STORE_SQL = """
+WITH e AS (
+  SELECT DISTINCT bucket, object_key, version_id, last_modified, is_delete_marker FROM object_versions
+  WHERE bucket = 'seg-archive-east' AND starts_with(object_key, 'segments/')),
+states AS (
+  SELECT k.bucket, k.object_key,
+    (SELECT CASE WHEN NOT is_delete_marker THEN version_id END FROM e WHERE e.bucket = k.bucket AND e.object_key = k.object_key
+       AND last_modified <= TIMESTAMPTZ '2024-07-01 00:00:00+00' ORDER BY last_modified DESC, version_id DESC LIMIT 1) AS version_then,
+    (SELECT CASE WHEN NOT is_delete_marker THEN version_id END FROM e WHERE e.bucket = k.bucket AND e.object_key = k.object_key
+       ORDER BY last_modified DESC, version_id DESC LIMIT 1) AS version_now
+  FROM (SELECT DISTINCT bucket, object_key FROM e) k)
+SELECT *, CASE WHEN version_then IS NOT DISTINCT FROM version_now THEN 'keep'
+  WHEN version_then IS NULL THEN 'delete' ELSE 'restore' END AS action FROM states"""

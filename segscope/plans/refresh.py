@@ -64,11 +64,7 @@ def _ledger(out_dir: str) -> str:
 
 def stored_output(spark: SparkSession, out_dir: str, output: str) -> DataFrame | None:
     """The published rows of a table output, None before the first refresh."""
-    entries = ledger.latest_entries(spark, _ledger(out_dir))
-    if entries is None:
-        return None
-    named = F.broadcast(entries.select("run", *PARTS))
-    return spark.read.parquet(f"{out_dir}/{output}").join(named, ["run", *PARTS]).drop("run")
+    return ledger.published(spark, _ledger(out_dir), f"{out_dir}/{output}")
 
 
 def previous_labels(run: SegmentationRun, end: dt.date, out_dir: str) -> DataFrame:
@@ -204,10 +200,9 @@ def refresh_all_markets(spark: SparkSession, root: str, out_dir: str | None = No
     return entries.select(*PARTS, *COUNTS)
 
 
-def refresh_outputs_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Every stored output of a full refresh, with its path and the rows that are in it."""
-    out_dir = out_dir or job_folder(spark, "full_refresh", root)
-    entries = refresh(spark, root, out_dir).select("run", *PARTS)
+def outputs_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every output that the ledger names, with its path and the rows that are stored there."""
+    entries = ledger.latest_entries(spark, _ledger(out_dir)).select("run", *PARTS)
     keys = "run string, marketplace_id int, period_end date"
     counts = []
     for output in OUTPUTS:
@@ -223,3 +218,10 @@ def refresh_outputs_manifest(spark: SparkSession, root: str, out_dir: str | None
     return listed.join(stored, ["run", *PARTS, "output"], "left").select(
         *PARTS, "output", path.alias("path"), F.coalesce("rows", F.lit(0)).alias("rows")
     )
+
+
+def refresh_outputs_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Refreshes every market and quarter and lists all stored outputs."""
+    out_dir = out_dir or job_folder(spark, "full_refresh", root)
+    refresh(spark, root, out_dir)
+    return outputs_manifest(spark, out_dir)

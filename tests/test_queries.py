@@ -6,6 +6,7 @@ from oracle import assert_same_rows, data_root, duck
 from segscope.plans import (
     clustering,
     exports,
+    history,
     prepare,
     reference_sql,
     reports,
@@ -40,6 +41,9 @@ CASES = {
     "viewer_label_coverage": titles.viewer_label_coverage,
     "restore_deleted": versions.restore_deleted,
     "object_current_state": versions.object_current_state,
+    "roll_back_store": versions.roll_back_store,
+    "customer_segment_history": history.customer_segment_history,
+    "segment_retention": history.segment_retention,
     "label_history_upsert": exports.label_history_upsert,
     "silhouette_fixed": clustering.silhouette_fixed,
     "similar_titles": text.similar_titles,
@@ -53,7 +57,7 @@ def test_matches_reference_sql(spark, name):
     assert_same_rows(CASES[name](spark, root), expected)
 
 
-@pytest.mark.parametrize("name", ["quartile_report", "dashboard_report", "restore_deleted", "ingest_profiles"])
+@pytest.mark.parametrize("name", ["quartile_report", "dashboard_report", "restore_deleted", "ingest_profiles", "roll_back_store", "segment_retention"])
 def test_odd_rows_match_reference_sql(spark, name):
     root = data_root("odd")
     expected = duck(root, getattr(reference_sql, name.upper() + "_SQL"))
