@@ -30,12 +30,18 @@ PLACE = ["kind", "at", "size", "rest", "before"]
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+    """A number for each word of a line: its length, turned round and in the high bits, then its hash.
+
+    Everything else is built from these numbers, so each word is hashed once.
+    """
+    words = F.array_remove(F.split(line, " "), "")
+    hashed = (1 << LENGTH_BIT) - 1
+    return F.transform(words, lambda w: F.shiftleft((-F.octet_length(w)).cast("long"), LENGTH_BIT).bitwiseOR(F.xxhash64(w).bitwiseAND(F.lit(hashed))))
 
 
 def _counts(line: Column) -> Column:
-    """Whether a line has SHINGLE_WORDS words or more, without splitting all of it."""
-    return line.rlike(f"^ *+(?:[^ ]++ ++){{{SHINGLE_WORDS - 1}}}[^ ]")
+    """Whether a line has anything but white space."""
+    return line.rlike(r"\S")
 
 
 def _needed(a: Column, b: Column) -> Column:
@@ -49,25 +55,21 @@ def _prefix_length(size: Column) -> Column:
 
 
 def _prefixes(rows: DataFrame) -> DataFrame:
-    """(doc, id, line, kind, size, prefix) of all lines with SHINGLE_WORDS words or more; equal lines are of one kind.
+    """(doc, id, line, kind, size, prefix) of all lines that aren't blank; equal lines are of one kind.
 
     ``prefix`` holds the hashes of the rarest shingles; the low BEFORE_BITS of each say how many
     shingles of the line come before it at least: none where that would take a search among ties.
+    Lines under SHINGLE_WORDS words have no shingles and are only compared whole, by their kind.
     """
     lines = rows.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("line", "body")).where(_counts(F.col("body")))
     lines = lines.select("doc", "id", "line", _words(F.col("body")).alias("words"))
     # A word's order: rare (long) words first, then by hash, then by place in the line.
     place = (1 << PLACE_BITS) - 1
-    order = F.transform(
-        "words",
-        lambda w, i: F.shiftleft((-F.length(w)).cast("long"), LENGTH_BIT)
-        .bitwiseOR(F.xxhash64(w).bitwiseAND(F.lit((1 << LENGTH_BIT) - 1 - place)))
-        .bitwiseOR(i.cast("long")),
-    )
-    size = F.size("words") - (SHINGLE_WORDS - 1)
+    size = F.greatest(F.size("words") - (SHINGLE_WORDS - 1), F.lit(0))
+    order = F.transform(F.slice("words", 1, size), lambda w, i: w.bitwiseAND(F.lit(~place)).bitwiseOR(i.cast("long")))
     # Each step copies all words of a line, so this is one step.
     lines = lines.select(
-        "doc", "id", "line", "words", size.alias("size"), F.xxhash64("words").alias("kind"), F.sort_array(F.slice(order, 1, size)).alias("order"), _prefix_length(size).alias("length")
+        "doc", "id", "line", "words", size.alias("size"), F.xxhash64("words").alias("kind"), F.sort_array(order).alias("order"), _prefix_length(size).alias("length")
     )
     # Shingles that start with the same word are in no order of their own: all of them belong to the prefix, at one place.
     end = F.get("order", F.col("length") - 1).bitwiseOR(F.lit(place))
@@ -154,8 +156,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` without the lines that are similar to an earlier line of any document.
 
     Earlier means a smaller id, or the same document further up.  Words are what blanks separate.
-    Lines under five words always stay, and so do all rows, even where every line goes.  Null
-    texts stay null; rows that repeat an id and text are treated alike; all columns stay.
+    Lines under five words, which have no shingles, go if an earlier line has the same words.
+    Lines of white space stay, and so do all rows, even where every line goes.  Null texts stay null; rows that repeat an id and text are treated alike; all columns stay.
     ``crowd_size`` moves work between the two joins and never changes the result.
     """
     key = F.xxhash64(F.col(id_col), F.col(text_col))
@@ -186,8 +188,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     joined = whole.join(kept, "doc", "left").withColumn("lines", F.split("text", "\n"))
     places = F.sequence(F.lit(0), F.size("lines") - 1)
-    long_lines = F.filter(places, lambda n: _counts(F.get("lines", n)))
-    gone = F.array_except(long_lines, F.coalesce("kept", F.array().cast("array<int>")))
+    compared = F.filter(places, lambda n: _counts(F.get("lines", n)))
+    gone = F.array_except(compared, F.coalesce("kept", F.array().cast("array<int>")))
     joined = joined.withColumn("gone", gone)
     left = F.array_join(F.transform(F.array_except(places, F.col("gone")), lambda n: F.get("lines", n)), "\n")
     text = F.when(F.size("gone") == 0, F.col("text")).otherwise(left)

@@ -122,7 +122,8 @@ def test_simhash_keeps_one_row_of_each_group(spark):
 def test_line_dedup_equals_brute_force(spark, words, crowd_size):
     draw = random.Random(3)
     lines = [[draw.choice(words) for _ in range(draw.choice([3, 5, 6, 12, 30, 60]))] for _ in range(25)] + [["For"] * 40]
-    docs = [None, "", "\n\n"]
+    lines += [["Yes."], ["}"], ["一行没有空格的很长的文字"], ["name\tvalue\tunit\tsource\tdate\tnote"], ["a", "b"]]
+    docs = [None, "", "\n\n", " \n\t\n \n\t", "a  b\n a b"]
     for _ in range(60):
         own = []
         for _ in range(draw.randint(1, 5)):
@@ -135,12 +136,12 @@ def test_line_dedup_equals_brute_force(spark, words, crowd_size):
     for text in docs:
         left = []
         for line in (text or "").split("\n"):
-            w = line.split()
-            bag = collections.Counter(zip(*(w[k:] for k in range(5))))
+            w = [part for part in line.split(" ") if line.strip() and part]
+            bag = collections.Counter(zip(*(w[k:] for k in range(5)))) or collections.Counter([tuple(w)])
             shared = [(sum((bag & other).values()), sum((bag | other).values())) for other in seen]
-            if len(w) < 5 or not any(s >= 0.8 * u - 1e-9 for s, u in shared):
+            if not w or not any(s >= 0.8 * u - 1e-9 for s, u in shared):
                 left.append(line)
-            if len(w) >= 5:
+            if w:
                 seen.append(bag)
         want.append(None if text is None else "\n".join(left))
     out = line_dedup.remove_repeated_lines(table(spark, docs).withColumn("kind", F.lit("x")), crowd_size=crowd_size)
