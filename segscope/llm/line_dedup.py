@@ -25,7 +25,7 @@ SIMILARITY = 0.8
 PLACE_BITS = 24
 LENGTH_BIT = 57
 BEFORE_BITS = 16
-CROWD = 512
+CROWD = 128
 PLACE = ["kind", "at", "size", "rest", "before"]
 
 
@@ -36,7 +36,7 @@ def _words(line: Column) -> Column:
     """
     words = F.array_remove(F.split(line, " "), "")
     hashed = (1 << LENGTH_BIT) - 1
-    return F.transform(words, lambda w: F.shiftleft((-F.octet_length(w)).cast("long"), LENGTH_BIT).bitwiseOR(F.xxhash64(w).bitwiseAND(F.lit(hashed))))
+    return F.transform(words, lambda w: F.shiftleft((-F.length(w)).cast("long"), LENGTH_BIT).bitwiseOR(F.xxhash64(w).bitwiseAND(F.lit(hashed))))
 
 
 def _counts(line: Column) -> Column:
