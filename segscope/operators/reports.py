@@ -148,47 +148,6 @@ def unpivot_means(df: DataFrame, keys, metrics, value_name: str = "mean") -> Dat
     return df.unpivot(list(keys), list(metrics), "metric", value_name)
 
 
-GROUPING_LEVEL = {0: 0, 1: 1, 3: 2, 7: 3}
-
-
-def profile_rollup(snapshot_metrics: DataFrame, metrics) -> DataFrame:
-    """Rollup means per axis over (segment, cohort, quartile), subtotals included.
-
-    ``grouping_level``: 0 keeps all three keys, 1 drops the quartile, 2 keeps the
-    segment only, 3 is the market-quarter total.  Means skip NULL and NaN.
-    """
-    per_axis = []
-    for axis in AXES:
-        base = snapshot_metrics.select(
-            *GROUP_KEYS,
-            F.col(axis.segment_column).alias("segment_id"),
-            COHORT,
-            F.col(axis.quartile_column).alias("quartile"),
-            *metrics,
-        )
-        g = list(GROUP_KEYS)
-        sets = [
-            [*g, "segment_id", COHORT, "quartile"],
-            [*g, "segment_id", COHORT],
-            [*g, "segment_id"],
-            g,
-        ]
-        rolled = base.groupingSets(sets, *g, "segment_id", COHORT, "quartile").agg(
-            F.grouping_id().alias("_gid"),
-            *[F.avg(F.expr(f"CASE WHEN NOT isnan({q(m)}) THEN {q(m)} END")).alias(m) for m in metrics],
-        )
-        level = F.create_map(*[F.lit(x) for kv in GROUPING_LEVEL.items() for x in kv])
-        rolled = rolled.withColumn("grouping_level", level[F.col("_gid")].cast("int")).withColumn(
-            "axis", F.lit(axis.name)
-        )
-        per_axis.append(
-            unpivot_means(
-                rolled, [*g, "axis", "grouping_level", "segment_id", COHORT, "quartile"], metrics
-            )
-        )
-    return reduce(DataFrame.unionByName, per_axis)
-
-
 def with_overall(df: DataFrame, segment_col: str) -> DataFrame:
     """Each row twice: once under its segment, once under NULL meaning all customers."""
     return df.withColumn(

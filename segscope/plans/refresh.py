@@ -29,16 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.functions.dates import previous_period_end
-from segscope.operators import reports as rep
 from segscope.operators import titles as ti
 from segscope.operators import transitions as tr
 from segscope.plans import ledger
 from segscope.plans.context import SegmentationRun
-from segscope.plans.reports import dashboard_of, profile_metrics
+from segscope.plans.reports import dashboard_of, profile_rows
 from segscope.plans.scoring import segment_sizes_of, stamp_assignments
 from segscope.sources import tables as tb
 from segscope.sources.delimited import TEXT_OPTIONS, job_folder, write_group_files
-from segscope.spec import AXES, GROUP_KEYS, HISTORY_YEARS, PROFILE_REPORT_METRICS, REFRESH_MONTHS, SNAPSHOT_COLUMNS
+from segscope.spec import AXES, GROUP_KEYS, HISTORY_YEARS, REFRESH_MONTHS, SNAPSHOT_COLUMNS
 
 PARTS = list(GROUP_KEYS)
 TABLES = ("genre_scores", "habit_scores", "assignments", "labels")
@@ -100,7 +99,7 @@ def transition_tables(run: SegmentationRun, end: dt.date, out_dir: str) -> dict[
 def refresh_outputs(run: SegmentationRun, end: dt.date, out_dir: str) -> dict[str, DataFrame]:
     """All outputs of the run's markets for the quarter ``end``."""
     sizes = segment_sizes_of(run.assigned)
-    profiles = rep.profile_rollup(profile_metrics(run, run.snapshot, PROFILE_REPORT_METRICS[3:]), PROFILE_REPORT_METRICS)
+    profiles = profile_rows(run)
     views = ti.viewing_rows(run.scoped(run.table(tb.VIEWS)))
     snapshot = run.snapshot.select(*SNAPSHOT_COLUMNS)
     out = {

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.operators import reports as rep
+from segscope.operators.rollups import profile_means, profile_sums
 from segscope.plans.context import SegmentationRun
 from segscope.sources import tables as tb
-from segscope.spec import CUSTOMER_KEY, DASHBOARD_SHARES, GROUP_KEYS, PROFILE_REPORT_METRICS
+from segscope.spec import AXES, CUSTOMER_KEY, DASHBOARD_SHARES, GROUP_KEYS, PROFILE_REPORT_METRICS
 
 COHORT = "is_high_streamer"
 
@@ -41,11 +44,23 @@ def profile_metrics(run: SegmentationRun, labels: DataFrame, shares) -> DataFram
     return rep.with_profile_metrics(labels, run.current, shares)
 
 
+def profile_table(run: SegmentationRun, axis) -> DataFrame:
+    """Mean profiles of one axis, a row for each group and subtotal with the metrics as columns."""
+    joined = profile_metrics(run, run.snapshot, PROFILE_REPORT_METRICS[3:])
+    rows = joined.withColumns({"segment_id": F.col(axis.segment_column), "quartile": F.col(axis.quartile_column)})
+    return profile_means(profile_sums(rows, PROFILE_REPORT_METRICS), PROFILE_REPORT_METRICS)
+
+
+def profile_rows(run: SegmentationRun) -> DataFrame:
+    """The mean profiles of both axes, a row for each group and metric."""
+    keys = [*GROUP_KEYS, "axis", "grouping_level", "segment_id", COHORT, "quartile"]
+    per_axis = [rep.unpivot_means(profile_table(run, axis).withColumn("axis", F.lit(axis.name)), keys, PROFILE_REPORT_METRICS) for axis in AXES]
+    return reduce(DataFrame.unionByName, per_axis)
+
+
 def segment_profile_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Rollup mean profiles per axis over segment, cohort and typicality quartile."""
-    run = SegmentationRun(spark, root)
-    joined = profile_metrics(run, run.snapshot, PROFILE_REPORT_METRICS[3:])
-    return rep.profile_rollup(joined, PROFILE_REPORT_METRICS)
+    return profile_rows(SegmentationRun(spark, root))
 
 
 def dashboard_metrics(run: SegmentationRun) -> DataFrame:

@@ -134,14 +134,15 @@ def write_single_csv(
     return path
 
 
-def write_group_files(df: DataFrame, path: str, keys, order_by, header: bool = True, sep: str = ",") -> None:
-    """One sorted CSV file for each group of ``keys``, all in one job; nulls come first.
+def write_group_files(df: DataFrame, path: str, keys, order_by, header: bool = True, sep: str = ",", null_text: str = "") -> None:
+    """One sorted CSV file for each group of ``keys``, all in one job, in place of the group's earlier file; nulls come first.
 
     Each file is ``<path>/<key>=<value>/.../part-*.csv``.  Executors write them, one task a file.
     """
     keys = list(keys)
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *(c for c in order_by if c not in keys))
-    ordered.write.mode("overwrite").options(**TEXT_OPTIONS).option("sep", sep).option("header", header).partitionBy(*keys).csv(path)
+    options = {**TEXT_OPTIONS, "sep": sep, "header": header, "nullValue": null_text, "partitionOverwriteMode": "dynamic"}
+    ordered.write.mode("overwrite").options(**options).partitionBy(*keys).csv(path)
 
 
 def output_root(spark: SparkSession) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oracle import duck
 from segscope.operators import history as hi
 from segscope.operators import text as tx
-from segscope.plans import history, reference_sql, refresh, restatements
+from segscope.plans import history, publishing, reference_sql, refresh, restatements
 from segscope.sources import tables as tb
 from segscope.spec import GROUP_KEYS
 
@@ -140,3 +140,20 @@ def test_themes_depend_on_directions_only(spark):
         assert abs(cosines[int(row["theme_id"])] - row["similarity"]) < 1e-6 and max(cosines) - row["similarity"] < 0.01
     few = [(f"t{n}", [float(n % 2 + 1) * (n + 1), 1.0 * (n + 1)] + [0.0] * 62) for n in range(8)]
     assert set(r.theme_id for r in tx.sort_by_theme(spark.createDataFrame(few, "tconst string, embedding array<double>"), 20).collect()) == {0, 1}
+
+
+def test_published_files_come_back_exactly(spark, scratch):
+    # Made-up titles that a careless file would change.
+    texts = [None, "", " x ", 'say "hi", you', "two\r\nlines\n", "ü漢", "\\", "a,b"]
+    rows = [(7, MARCH, n % 3 or None, text) for n, text in enumerate(texts)]
+    report = spark.createDataFrame(rows, "market int, quarter date, segment int, title string").repartition(3)
+    groups = spark.createDataFrame([(7, MARCH), (12, MARCH)], "market int, quarter date")
+    path = f"{scratch}/published"
+    for part in (report, report.where("title is null"), report):
+        publishing.publish(part, groups, path, ("segment", "title"))
+        got = publishing.read_published(spark, path, part).orderBy("line").collect()
+        want = sorted(((r.segment, r.title) for r in part.collect()), key=lambda r: tuple((v is not None, v.encode() if isinstance(v, str) else v or 0) for v in r))
+        assert [(r.line, r.segment, r.title) for r in got] == [(n, *r) for n, r in enumerate(want, 1)]
+    folder = f"{path}/market=12/quarter={MARCH}"
+    (file,) = [f for f in os.listdir(folder) if f.startswith("part-")]
+    assert open(f"{folder}/{file}", encoding="utf-8").read() == "segment,title\n"
