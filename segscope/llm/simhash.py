@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -16,8 +17,7 @@ from segscope.llm.components import components
 from segscope.llm.storage import settled, stored
 
 HASH_SEED = 42
-BLOCKS = 4
-BLOCK_BITS = 64 // BLOCKS
+CROWD = 256
 VOTES_AT_ONCE = 1 << 16
 
 
@@ -54,48 +54,50 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     return rows.mapInArrow(run, StructType([rows.schema["id"], StructField("fingerprint", LongType())]))
 
 
-def _block_keys(fingerprint_col: str, max_distance: int):
-    """Masks that keep all but ``max_distance`` blocks: a close pair agrees under one of them."""
-    keys = []
-    for kept in combinations(range(BLOCKS), BLOCKS - max_distance):
-        mask = sum(((1 << BLOCK_BITS) - 1) << (b * BLOCK_BITS) for b in kept)
-        signed = mask - (1 << 64) if mask >> 63 else mask
-        keys.append(F.struct(F.lit(len(keys)).alias("choice"), F.col(fingerprint_col).bitwiseAND(F.lit(signed)).alias("bits")))
-    return F.array(*keys)
+def _split(mask: int, max_distance: int) -> list[int]:
+    """Masks that keep two of the blocks into which the bits outside ``mask`` are split, beside ``mask`` itself.
+
+    There are two blocks more than bits that may differ, so a close pair agrees under one mask at least.
+    """
+    free = [b for b in range(64) if not mask >> b & 1]
+    blocks = [sum(1 << b for b in free[k :: max_distance + 2]) for k in range(max_distance + 2)]
+    return [mask | a | b for a, b in combinations(blocks, 2)]
 
 
-def _meeting_values(fingerprint_col: str, max_distance: int):
-    """Values that two fingerprints share exactly if they differ in at most ``max_distance`` bits.
+def _shared_blocks(rows: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+    """(fingerprint, mask, bits, holders): the blocks of ``rows`` that several fingerprints share.
 
-    One bit: the value with one bit cleared, beside that bit's number.  Two bits: the value
-    itself and every value one flipped bit away.  At most 65 fingerprints share a value, so
-    verifying through them never forms the pairs of a large group.
+    ``rows`` has the columns fingerprint and mask; each of its masks is split further.
     """
-    value = F.col(fingerprint_col)
-    bits = [1 << b if b < 63 else -(1 << 63) for b in range(64)]
-    if max_distance == 1:
-        return F.array(*(F.struct(F.lit(n).alias("bit"), value.bitwiseAND(F.lit(~b)).alias("value")) for n, b in enumerate(bits)))
-    return F.array(*(F.struct(F.lit(0).alias("bit"), value.bitwiseXOR(F.lit(b)).alias("value")) for b in [0, *bits]))
-
-
-def links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
-    """(a, b) star edges that connect all fingerprints at most ``max_distance`` (0 to 2) bits apart."""
-    if max_distance not in (0, 1, 2):
-        raise ValueError("max_distance is 0, 1 or 2")
-    if max_distance == 0:
-        return distinct.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).where("a != b")
-    blocks = distinct.select("fingerprint", F.explode(_block_keys("fingerprint", max_distance)).alias("block"))
-    shared = blocks.groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select("block")
-    candidates = blocks.join(shared, "block").select("fingerprint").distinct()
-    return (
-        candidates.select("fingerprint", F.explode(_meeting_values("fingerprint", max_distance)).alias("at"))
-        .groupBy("at")
-        .agg(F.min("fingerprint").alias("a"), F.collect_list("fingerprint").alias("near"))
-        .where(F.size("near") > 1)
-        .select("a", F.explode("near").alias("b"))
-        .where("a != b")
-        .distinct()
-    )
+    signed = [[m - (1 << 64) if m >> 63 else m for m in (mask, *_split(mask, max_distance))] for mask in masks]
+    finer = rows.sparkSession.createDataFrame([(m, k) for m, *kept in signed for k in kept], "mask long, kept long")
+    # As many rows as there are masks, whatever the number of documents.
+    blocks = rows.join(F.broadcast(finer), "mask").select("fingerprint", F.col("kept").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("kept")).alias("bits"))
+    holders = blocks.groupBy("mask", "bits").agg(F.count("*").alias("holders")).where("holders > 1")
+    return blocks.join(holders, ["mask", "bits"])
+
+
+def links(distinct: DataFrame, max_distance: int = 2, crowd_size: int = CROWD) -> DataFrame:
+    """(a, b): all pairs of fingerprints at most ``max_distance`` bits apart, the smaller one first.
+
+    Fingerprints are joined on the blocks they share and the Hamming distance of each pair is
+    verified.  A block that more than ``crowd_size`` of them share is split again by the same rule
+    instead, so none is joined with more than that many others of a block and no close pair is lost.
+    ``crowd_size`` never changes the result; it is 2 to the power of ``max_distance`` + 2 at least.
+    """
+    if max_distance < 0 or crowd_size < 1 << (max_distance + 2):
+        raise ValueError("max_distance is negative, or too large for crowd_size")
+    rows, masks, found = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
+    while True:
+        blocks = settled(_shared_blocks(rows, masks, max_distance))
+        few = blocks.where(F.col("holders") <= crowd_size)
+        a, b = (few.select("mask", "bits", F.col("fingerprint").alias(name)) for name in "ab")
+        apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+        found.append(a.join(b, ["mask", "bits"]).where((F.col("a") < F.col("b")) & (apart <= max_distance)).select("a", "b"))
+        rows = blocks.where(F.col("holders") > crowd_size).select("fingerprint", "mask").distinct()
+        masks = [m % (1 << 64) for (m,) in rows.select("mask").distinct().collect()]
+        if not masks:
+            return reduce(DataFrame.union, found).distinct()
 
 
 def _rooted(marked: DataFrame, max_distance: int) -> DataFrame:

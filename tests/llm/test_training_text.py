@@ -88,9 +88,10 @@ def test_simhash_groups_equal_all_pairs(spark):
             values.append(v)
     distinct = sorted({v - (1 << 64) if v >> 63 else v for v in values})
     frame = spark.createDataFrame([(v,) for v in distinct], "fingerprint long")
-    for distance in (0, 1, 2):
+    for distance in (0, 1, 2, 4):
         root = {v: v for v in distinct}
         near = [(a, b) for a in distinct for b in distinct if ((a ^ b) & ((1 << 64) - 1)).bit_count() <= distance]
+        assert {tuple(r) for r in simhash.links(frame, distance).collect()} == {(a, b) for a, b in near if a < b}
         while any(root[a] != root[b] for a, b in near):
             for a, b in near:
                 root[a] = root[b] = min(root[a], root[b])
@@ -98,6 +99,18 @@ def test_simhash_groups_equal_all_pairs(spark):
         assert {v: found.get(v, v) for v in distinct} == root
 
 
+def test_simhash_splits_crowded_blocks_again(spark):
+    draw = random.Random(8)
+    # Most fingerprints are at most three bits from one value, so they share nearly all blocks.
+    values = {0} | {sum(1 << b for b in draw.sample(range(64), draw.randint(1, 3))) for _ in range(400)}
+    values = sorted(v - (1 << 64) if v >> 63 else v for v in values | {draw.getrandbits(64) for _ in range(50)})
+    near = {(a, b) for a in values for b in values if a < b and ((a ^ b) & ((1 << 64) - 1)).bit_count() <= 2}
+    frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    for crowd_size in (16, simhash.CROWD):
+        got = [tuple(r) for r in simhash.links(frame, 2, crowd_size).collect()]
+        assert len(got) == len(near) and set(got) == near
+
+
 def test_simhash_odd_rows(spark):
     rows = [(5, None, "a"), (3, " \n", "b"), (9, "One two", "c"), (8, "one  TWO", "d"), (7, "one two three four", "e"), (7, "one two three four", "e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
