@@ -718,3 +718,61 @@ states AS (
   FROM (SELECT DISTINCT bucket, object_key FROM e) k)
 SELECT *, CASE WHEN version_then IS NOT DISTINCT FROM version_now THEN 'keep'
   WHEN version_then IS NULL THEN 'delete' ELSE 'restore' END AS action FROM states"""
+
+RECOMMEND_TITLES_SQL = f"""WITH {SCORES_CTE},
+seen AS (
+  SELECT DISTINCT {K}, a.segment_genre_id, v.tconst FROM title_views v JOIN assigned a USING ({K})),
+audiences AS (SELECT {G}, segment_genre_id, tconst, count(*) AS audience FROM seen GROUP BY ALL),
+ranked AS (
+  SELECT a.marketplace_id, a.period_end, a.customer_id, a.segment_genre_id, t.tconst, t.audience,
+    row_number() OVER (PARTITION BY a.marketplace_id, a.period_end, a.customer_id ORDER BY t.audience DESC, t.tconst) AS rank
+  FROM assigned a JOIN audiences t USING ({G}, segment_genre_id)
+  WHERE NOT EXISTS (FROM seen s WHERE s.marketplace_id = a.marketplace_id AND s.period_end = a.period_end
+    AND s.customer_id = a.customer_id AND s.tconst = t.tconst))
+SELECT * FROM ranked WHERE rank <= 10"""
+
+
+def _moves(axis: str, table: str, features) -> str:
+    """One row for each move on ``axis`` and each of its features."""
+    return "\nUNION ALL\n".join(
+        f"""SELECT m.marketplace_id, m.period_end, '{axis}' AS axis, m.prev_segment, m.curr_segment, '{f}' AS feature,
+  m.customers, m.b.{f} AS mean_before, m.a.{f} AS mean_after, 2 * (c.{f} - p.{f}) * (m.a.{f} - m.b.{f}) AS pull
+FROM {axis}_moves m JOIN {table} p ON p.marketplace_id = m.marketplace_id AND p.cluster_id = m.prev_segment
+JOIN {table} c ON c.marketplace_id = m.marketplace_id AND c.cluster_id = m.curr_segment"""
+        for f in features
+    )
+
+
+def _moves_cte(axis: str, features) -> str:
+    before, after = ("{" + ", ".join(f"'{f}': avg({side}.{f})" for f in features) + "}" for side in "xy")
+    return f"""
+{axis}_moves AS MATERIALIZED (
+  SELECT n.marketplace_id, n.period_end, o.cluster_id AS prev_segment, n.cluster_id AS curr_segment,
+    count(*) AS customers, {before} AS b, {after} AS a
+  FROM {axis}_scores n
+  JOIN {axis}_scores o ON o.marketplace_id = n.marketplace_id AND o.customer_id = n.customer_id
+    AND o.period_end = last_day(n.period_end - INTERVAL 3 MONTH)
+  JOIN prepared x ON x.marketplace_id = o.marketplace_id AND x.customer_id = o.customer_id AND x.period_end = o.period_end
+  JOIN prepared y ON y.marketplace_id = n.marketplace_id AND y.customer_id = n.customer_id AND y.period_end = n.period_end
+  WHERE n.rn = 1 AND o.rn = 1 AND n.cluster_id != o.cluster_id GROUP BY ALL)"""
+
+
+EXPLAIN_SEGMENT_MOVES_SQL = f"""WITH {SCORES_CTE},{_moves_cte('genre', GENRES)},{_moves_cte('habit', HABIT_FEATURES)}
+{_moves('genre', 'genre_centroids', GENRES)}
+UNION ALL
+{_moves('habit', 'habit_centroids', HABIT_FEATURES)}"""
+
+RENEW_TITLE_VECTORS_SQL = """
+WITH texts AS (
+  SELECT tconst, max(updated_at) AS updated_at FROM title_catalog WHERE summary IS NOT NULL GROUP BY tconst),
+stored AS (
+  SELECT tconst, created_at, coalesce(len(embedding) = 64 AND len(list_filter(embedding, x -> isfinite(x))) = 64
+    AND len(list_filter(embedding, x -> x != 0)) > 0, false) AS valid
+  FROM title_vectors WHERE model_version = 'enc-lite-1'),
+titles AS (SELECT tconst FROM texts UNION SELECT tconst FROM stored)
+SELECT tconst, CASE
+  WHEN tconst NOT IN (SELECT tconst FROM texts) THEN 'orphan'
+  WHEN tconst NOT IN (SELECT tconst FROM stored) THEN 'missing'
+  WHEN tconst NOT IN (SELECT tconst FROM stored WHERE valid) THEN 'invalid'
+  WHEN tconst NOT IN (SELECT tconst FROM stored JOIN texts USING (tconst) WHERE valid AND created_at >= updated_at) THEN 'outdated'
+  ELSE 'current' END AS status FROM titles"""

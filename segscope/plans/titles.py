@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segscope.operators import recommendations as rec
 from segscope.operators import titles as ti
 from segscope.plans.context import SegmentationRun
 from segscope.sources import tables as tb
 
 MIN_AUDIENCE = 1000
 TOP_N = 100
+RECOMMENDED = 10
 
 
 def labelled_views(run: SegmentationRun) -> DataFrame:
@@ -39,3 +41,9 @@ def viewer_label_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Viewers with and without a segment label per market and quarter."""
     run = SegmentationRun(spark, root)
     return ti.coverage(run.scoped(run.table(tb.VIEWS)), run.assigned)
+
+
+def recommend_titles(spark: SparkSession, root: str, n: int = RECOMMENDED) -> DataFrame:
+    """The titles most watched in each customer's genre segment that the customer hasn't watched."""
+    run = SegmentationRun(spark, root)
+    return rec.recommend(run.scoped(run.table(tb.VIEWS)), run.assigned, n)

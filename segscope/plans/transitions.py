@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.functions.dates import refresh_window_columns
 from segscope.functions.joins import join_small
+from segscope.operators import moves as mv
+from segscope.operators import scoring as sc
 from segscope.operators import transitions as tr
 from segscope.plans.context import SegmentationRun
 from segscope.sources import tables as tb
+from segscope.spec import AXES
 
 PREVIOUS_SNAPSHOT = dt.date(2024, 9, 30)
 CURRENT_SNAPSHOT = dt.date(2024, 12, 31)
@@ -68,6 +72,13 @@ def transitions_all_periods(spark: SparkSession, root: str) -> DataFrame:
     return tr.transition_probabilities(counts, extra_keys=keys)
 
 
+def explain_segment_moves(spark: SparkSession, root: str) -> DataFrame:
+    """The features that drew customers from one segment to another between consecutive quarters, on both axes."""
+    run = SegmentationRun(spark, root)
+    per_axis = [mv.explain_moves(run.prepared, mv.movers(sc.nearest_segment(run.scores[a.name])), run.centroids(a), a) for a in AXES]
+    return reduce(DataFrame.unionByName, per_axis)
+
+
 def refresh_windows(spark: SparkSession, root: str) -> DataFrame:
     """Profile window and previous window of every quarter end in the data."""
     ends = (

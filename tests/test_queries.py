@@ -38,8 +38,11 @@ CASES = {
     "transition_report": transitions.transition_report,
     "snapshot_alignment": transitions.snapshot_alignment,
     "transitions_all_periods": transitions.transitions_all_periods,
+    "explain_segment_moves": transitions.explain_segment_moves,
     "refresh_windows": transitions.refresh_windows,
     "viewer_label_coverage": titles.viewer_label_coverage,
+    "recommend_titles": titles.recommend_titles,
+    "renew_title_vectors": text.renew_title_vectors,
     "restore_deleted": versions.restore_deleted,
     "object_current_state": versions.object_current_state,
     "roll_back_store": versions.roll_back_store,
@@ -58,7 +61,7 @@ def test_matches_reference_sql(spark, name):
     assert_same_rows(CASES[name](spark, root), expected)
 
 
-@pytest.mark.parametrize("name", ["quartile_report", "dashboard_report", "restore_deleted", "ingest_profiles", "roll_back_store", "segment_retention"])
+@pytest.mark.parametrize("name", ["quartile_report", "dashboard_report", "restore_deleted", "ingest_profiles", "roll_back_store", "segment_retention", "recommend_titles", "renew_title_vectors"])
 def test_odd_rows_match_reference_sql(spark, name):
     root = data_root("odd")
     expected = duck(root, getattr(reference_sql, name.upper() + "_SQL"))

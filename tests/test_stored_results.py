@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oracle import duck
 from segscope.operators import history as hi
 from segscope.operators import text as tx
-from segscope.plans import history, publishing, reference_sql, refresh, restatements
+from segscope.plans import history, publishing, reference_sql, refresh, restatements, text
 from segscope.sources import tables as tb
 from segscope.spec import GROUP_KEYS
 
@@ -157,3 +157,16 @@ def test_published_files_come_back_exactly(spark, scratch):
     folder = f"{path}/market=12/quarter={MARCH}"
     (file,) = [f for f in os.listdir(folder) if f.startswith("part-")]
     assert open(f"{folder}/{file}", encoding="utf-8").read() == "segment,title\n"
+
+
+def test_renewed_vectors_need_no_more_work(spark, data_dir, scratch):
+    source, out = os.path.join(data_dir, "odd"), f"{scratch}/renewed-vectors"
+    before = {r.tconst: r.status for r in text.renew_title_vectors(spark, source, out).collect()}
+    assert set(before.values()) >= {"missing", "current"}
+    catalog, old, new = tb.read_table(spark, source, tb.CATALOG), tb.read_table(spark, source, tb.VECTORS), tb.read_table(spark, out, tb.VECTORS)
+    after = {r.tconst: r.status for r in tx.vector_status(catalog, new, text.VECTOR_MODEL).collect()}
+    assert after == {t: "current" for t, status in before.items() if status != "orphan"}
+    untouched = F.col("model_version") != text.VECTOR_MODEL
+    kept = [t for t, status in before.items() if status == "current"]
+    for same in (untouched, ~untouched & F.col("tconst").isin(kept)):
+        assert old.where(same).exceptAll(new.where(same)).isEmpty() and new.where(same).exceptAll(old.where(same)).isEmpty()
