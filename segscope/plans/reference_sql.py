@@ -766,8 +766,8 @@ RENEW_TITLE_VECTORS_SQL = """
 WITH texts AS (
   SELECT tconst, max(updated_at) AS updated_at FROM title_catalog WHERE summary IS NOT NULL GROUP BY tconst),
 stored AS (
-  SELECT tconst, created_at, coalesce(len(embedding) = 64 AND len(list_filter(embedding, x -> isfinite(x))) = 64
-    AND len(list_filter(embedding, x -> x != 0)) > 0, false) AS valid
+  SELECT tconst, created_at, coalesce(len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+    AND len(list_filter(embedding, lambda x: x != 0)) > 0, false) AS valid
   FROM title_vectors WHERE model_version = 'enc-lite-1'),
 titles AS (SELECT tconst FROM texts UNION SELECT tconst FROM stored)
 SELECT tconst, CASE
