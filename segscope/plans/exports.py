@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscope.functions.joins import join_small
 from segscope.plans.context import SegmentationRun
 from segscope.sources import tables as tb
 from segscope.sources.delimited import (
@@ -47,14 +46,6 @@ def label_snapshot_single_file(
     return read_snapshot_file(spark, path)
 
 
-def merge_label_history(base: DataFrame, new: DataFrame) -> DataFrame:
-    """Base rows of market-quarters absent from ``new`` (repeats collapsed), plus all new rows."""
-    base = base.select(*SNAPSHOT_COLUMNS).distinct()
-    replaced = new.select(*GROUP_KEYS).distinct()
-    kept = join_small(base, replaced, list(GROUP_KEYS), "left_anti")
-    return kept.unionByName(new.select(*SNAPSHOT_COLUMNS))
-
-
 def upsert_label_history(new: DataFrame, table_path: str) -> None:
     """Replace whole market-quarter partitions of a stored label history with ``new``.
 
@@ -68,11 +59,16 @@ def read_label_history(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*SNAPSHOT_COLUMNS)
 
 
-def label_history_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The label history after merging every computed snapshot into it."""
+def label_history_upsert(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Merges every computed snapshot into the label history stored at ``table_path``; returns all of it.
+
+    The delivered history comes first, so market-quarters that are computed replace those delivered.
+    """
     run = SegmentationRun(spark, root)
-    base = run.table(tb.LABEL_HISTORY)
-    return merge_label_history(base, run.snapshot)
+    table_path = table_path or job_folder(spark, "label_history", root)
+    upsert_label_history(run.table(tb.LABEL_HISTORY).select(*SNAPSHOT_COLUMNS).distinct(), table_path)
+    upsert_label_history(run.snapshot, table_path)
+    return read_label_history(spark, table_path)
 
 
 def read_snapshot(spark: SparkSession, table_path: str, marketplace_id: int, period_end) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Profiles: the store keeps, per key, every distinct row at the key's latest
 delivery time (``latest/``), and derives the current table (``current/``)
-from it: one row per key, conflicting keys left out.  Because the latest rows
+from it: one row per key.  Keys whose latest rows disagree are left out and
+their rows set aside in ``conflicts/`` until a later delivery settles them.  Because the latest rows
 of a union are the latest rows of the latest rows, merging batches in any
 order, or the same batch twice, gives the same tables.  Keyless rows go to
 ``quarantine/`` under the batch's own folder, so a rerun replaces them.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.functions.joins import as_local
-from segscope.operators.ingest import latest_rows, current_profiles, dedupe_views
+from segscope.operators.ingest import current_profiles, dedupe_views, latest_rows, quarantined_profiles
 from segscope.session import checkpoint_dir
 from segscope.sources.delimited import path_exists, write_partitioned
 from segscope.spec import CUSTOMER_KEY, DELIVERY_COLUMNS, GROUP_KEYS, PROFILE_SCHEMA
@@ -70,6 +71,7 @@ def ingest_profile_batch(spark: SparkSession, batch: DataFrame, table_dir: str,
     # Deliveries that disagree can leave a market and quarter without a current profile.
     touched = [tuple(r) for r in latest.select(*PARTS).distinct().collect()]
     write_partitioned(current_profiles(latest), f"{table_dir}/current", PARTS, touched=touched)
+    write_partitioned(quarantined_profiles(latest), f"{table_dir}/conflicts", PARTS, touched=touched)
 
 
 def read_current_profiles(spark: SparkSession, table_dir: str) -> DataFrame:

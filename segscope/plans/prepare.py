@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from segscope.functions.joins import join_small
 from segscope.functions.numeric import fill_missing, ln_offset, q
 from segscope.operators import features as feat
-from segscope.operators.ingest import current_profiles, dedupe_views, null_key_counts
+from segscope.operators.ingest import null_key_counts
+from segscope.plans import ingest
 from segscope.plans.context import SegmentationRun
+from segscope.session import ensure_checkpoint_dir
+from segscope.sources.delimited import job_folder, output_root
 from segscope.sources.tables import PROFILES, VIEWS, read_table
 from segscope.spec import (
     CUSTOMER_KEY,
@@ -45,14 +48,22 @@ def load_prepared(spark: SparkSession, root: str, spec: PrepSpec = DEFAULT_PREP)
     return SegmentationRun(spark, root, spec=spec).prepared
 
 
-def ingest_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Current profile per (market, quarter, customer), all delivered columns."""
-    return current_profiles(read_table(spark, root, PROFILES))
+def ingest_profiles(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Merges the delivered profiles into the store in ``table_dir``; returns its current profiles."""
+    batch = read_table(spark, root, PROFILES)
+    ensure_checkpoint_dir(spark, output_root(spark))
+    table_dir = table_dir or job_folder(spark, "profiles", root)
+    ingest.ingest_profile_batch(spark, batch, table_dir, "delivered")
+    return ingest.read_current_profiles(spark, table_dir).select(*batch.columns)
 
 
-def ingest_title_views(spark: SparkSession, root: str) -> DataFrame:
-    """Keyed title views with re-delivered copies collapsed to the first delivery."""
-    return dedupe_views(read_table(spark, root, VIEWS))
+def ingest_title_views(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Merges the delivered title views into the store in ``table_dir``; returns its views, each with its first delivery."""
+    batch = read_table(spark, root, VIEWS)
+    ensure_checkpoint_dir(spark, output_root(spark))
+    table_dir = table_dir or job_folder(spark, "title_views", root)
+    ingest.ingest_view_batch(spark, batch, table_dir, "delivered")
+    return ingest.read_views(spark, table_dir).select(*batch.columns)
 
 
 def snapshot_slice(

@@ -7,11 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segscope.functions.joins import persist_fresh
 from segscope.operators import reports as rep
 from segscope.operators.rollups import profile_means, profile_sums
 from segscope.plans.context import SegmentationRun
+from segscope.plans.scoring import segment_sizes_of
 from segscope.sources import tables as tb
-from segscope.spec import AXES, CUSTOMER_KEY, DASHBOARD_SHARES, GROUP_KEYS, PROFILE_REPORT_METRICS
+from segscope.sources.delimited import job_folder, write_group_files, write_partitioned
+from segscope.spec import AXES, CUSTOMER_KEY, DASHBOARD_SHARES, GROUP_KEYS, PROFILE_REPORT_METRICS, SNAPSHOT_COLUMNS
 
 COHORT = "is_high_streamer"
 
@@ -35,9 +38,20 @@ def typicality_quartile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def quartile_report(spark: SparkSession, root: str) -> DataFrame:
-    """The label snapshot of every market and quarter."""
-    return SegmentationRun(spark, root).snapshot
+def quartile_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The label snapshot of every market and quarter.
+
+    ``out_dir`` gets it as a table by market and quarter and as one file without header for each,
+    beside the sizes of the segments.
+    """
+    run, folder = SegmentationRun(spark, root), out_dir or job_folder(spark, "labels", root)
+    snapshot = persist_fresh(run.snapshot)
+    write_partitioned(snapshot.hint("rebalance", *GROUP_KEYS), f"{folder}/labels", GROUP_KEYS)
+    # The keys are folders, and columns of the file as well.
+    columns = [F.col(c).alias(f"{c}_" if c in GROUP_KEYS else c) for c in SNAPSHOT_COLUMNS]
+    write_group_files(snapshot.select(*columns, *GROUP_KEYS), f"{folder}/labels_csv", GROUP_KEYS, ("customer_id",), header=False)
+    write_partitioned(segment_sizes_of(run.assigned), f"{folder}/sizes", GROUP_KEYS)
+    return snapshot
 
 
 def profile_metrics(run: SegmentationRun, labels: DataFrame, shares) -> DataFrame:
@@ -99,6 +113,11 @@ def dashboard_of(run: SegmentationRun, exact: bool = True, keep_keys: bool = Fal
     return rep.dashboard_rows(means, medians, labels, countries, keep_keys)
 
 
-def dashboard_report(spark: SparkSession, root: str) -> DataFrame:
-    """Dashboard rows of mean and median engagement per named segment and overall."""
-    return dashboard_of(SegmentationRun(spark, root))
+def dashboard_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Dashboard rows of mean and median engagement per named segment and overall.
+
+    ``out_dir`` gets one file with a header for each market and quarter.
+    """
+    report = persist_fresh(dashboard_of(SegmentationRun(spark, root), keep_keys=True))
+    write_group_files(report, out_dir or job_folder(spark, "dashboard", root), GROUP_KEYS, ("Segment", "Category", "Statistic"))
+    return report.drop(*GROUP_KEYS)

@@ -17,7 +17,8 @@ from segscope.functions.dates import window_start
 from segscope.functions.joins import join_small
 from segscope.operators import scoring as sc
 from segscope.plans.context import SegmentationRun
-from segscope.spec import AXES, CUSTOMER_KEY, GENRE_AXIS, HISTORY_YEARS
+from segscope.sources.delimited import job_folder, write_partitioned
+from segscope.spec import AXES, CUSTOMER_KEY, GENRE_AXIS, GROUP_KEYS, HISTORY_YEARS
 
 COHORT = "is_high_streamer"
 
@@ -36,9 +37,23 @@ def stamp_assignments(assigned: DataFrame, years: int = HISTORY_YEARS) -> DataFr
     )
 
 
-def score_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Nearest genre and habit segment of every prepared customer, with its window."""
-    return stamp_assignments(SegmentationRun(spark, root).assigned)
+def write_scores(run: SegmentationRun, folder: str) -> None:
+    """Stores the score table of each axis by market and quarter; only quarters of the run are replaced."""
+    for axis in AXES:
+        scores = run.scores[axis.name].select(*CUSTOMER_KEY, "cluster_id", COHORT, "distance", "probability")
+        write_partitioned(scores.hint("rebalance", *GROUP_KEYS), f"{folder}/{axis.name}_scores", GROUP_KEYS)
+
+
+def score_customers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Nearest genre and habit segment of every prepared customer, with its window.
+
+    The score tables and the assignments are stored in ``out_dir`` by market and quarter.
+    """
+    run, folder = SegmentationRun(spark, root), out_dir or job_folder(spark, "scores", root)
+    assigned = stamp_assignments(run.assigned)
+    write_scores(run, folder)
+    write_partitioned(assigned.withColumn("period_end", F.col("profile_end")).hint("rebalance", *GROUP_KEYS), f"{folder}/assignments", GROUP_KEYS)
+    return assigned
 
 
 def long_scores(run: SegmentationRun) -> DataFrame:
@@ -51,9 +66,10 @@ def centroid_distances(spark: SparkSession, root: str) -> DataFrame:
     return long_scores(run).select(*CUSTOMER_KEY, "axis", "cluster_id", "distance")
 
 
-def segment_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Score tables of both axes: distance and membership probability."""
+def segment_scores(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Score tables of both axes, distance and membership probability, which are stored in ``out_dir`` too."""
     run = SegmentationRun(spark, root)
+    write_scores(run, out_dir or job_folder(spark, "scores", root))
     return long_scores(run).select(*CUSTOMER_KEY, "axis", "cluster_id", COHORT, "distance", "probability")
 
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segscope.functions.joins import persist_fresh
 from segscope.operators import recommendations as rec
 from segscope.operators import titles as ti
 from segscope.plans.context import SegmentationRun
 from segscope.sources import tables as tb
+from segscope.sources.delimited import job_folder, write_group_files
+from segscope.spec import GROUP_KEYS
 
 MIN_AUDIENCE = 1000
 TOP_N = 100
@@ -31,10 +34,15 @@ def title_ranks(spark: SparkSession, root: str, min_audience: int = MIN_AUDIENCE
 
 
 def top_titles_report(
-    spark: SparkSession, root: str, min_audience: int = MIN_AUDIENCE, n: int = TOP_N
+    spark: SparkSession, root: str, min_audience: int = MIN_AUDIENCE, n: int = TOP_N, out_dir: str | None = None
 ) -> DataFrame:
-    """Leading titles per genre segment and content type, by hours and by audience."""
-    return ti.top_titles(title_ranks(spark, root, min_audience), n)
+    """Leading titles per genre segment and content type, by hours and by audience.
+
+    ``out_dir`` gets one file with a header for each market and quarter.
+    """
+    report = persist_fresh(ti.top_titles(title_ranks(spark, root, min_audience), n))
+    write_group_files(report, out_dir or job_folder(spark, "top_titles", root), GROUP_KEYS, ("segment_genre_id", "content_type", "rank_by_hours"))
+    return report
 
 
 def viewer_label_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oracle import duck
 from segscope.operators import history as hi
 from segscope.operators import text as tx
-from segscope.plans import history, publishing, reference_sql, refresh, restatements, text
+from segscope.plans import history, prepare, publishing, reference_sql, refresh, reports, restatements, scoring, text, titles
 from segscope.sources import tables as tb
 from segscope.spec import GROUP_KEYS
 
@@ -170,3 +170,35 @@ def test_renewed_vectors_need_no_more_work(spark, data_dir, scratch):
     kept = [t for t, status in before.items() if status == "current"]
     for same in (untouched, ~untouched & F.col("tconst").isin(kept)):
         assert old.where(same).exceptAll(new.where(same)).isEmpty() and new.where(same).exceptAll(old.where(same)).isEmpty()
+
+
+def same(a, b):
+    return a.select(*b.columns).exceptAll(b).isEmpty() and b.exceptAll(a.select(*b.columns)).isEmpty()
+
+
+def test_jobs_store_what_they_return(spark, data_dir, scratch):
+    root, out = os.path.join(data_dir, "sf0.001"), f"{scratch}/stored"
+    assigned = scoring.score_customers(spark, root, f"{out}/scores")
+    assert same(spark.read.parquet(f"{out}/scores/assignments"), assigned)
+    scores = [spark.read.parquet(f"{out}/scores/{axis}_scores").withColumn("axis", F.lit(axis)) for axis in ("genre", "habit")]
+    assert scores[0].union(scores[1]).count() == scoring.segment_scores(spark, root, f"{out}/scores").count()
+
+    labels = reports.quartile_report(spark, root, f"{out}/labels")
+    assert same(spark.read.parquet(f"{out}/labels/labels"), labels)
+    files = spark.read.schema(labels.schema).csv(f"{out}/labels/labels_csv", recursiveFileLookup=True)
+    assert same(files, labels) and len(files.inputFiles()) == labels.select(*GROUP_KEYS).distinct().count()
+
+    dashboard = reports.dashboard_report(spark, root, f"{out}/dashboard")
+    titles.top_titles_report(spark, os.path.join(data_dir, "sf0.001"), 5, 3, f"{out}/titles")
+    for name, rows in (("dashboard", dashboard.count()), ("titles", None)):
+        stored = spark.read.csv(f"{out}/{name}", header=True)
+        quarters = stored.select(*GROUP_KEYS).distinct().count()
+        assert len(stored.inputFiles()) == quarters and stored.count() == (rows or stored.count()) > 0
+
+
+def test_profile_store_sets_conflicts_aside(spark, data_dir, scratch):
+    root, out = os.path.join(data_dir, "odd"), f"{scratch}/profiles"
+    current = prepare.ingest_profiles(spark, root, out)
+    conflicts = spark.read.parquet(f"{out}/conflicts")
+    kept, aside, keyless = (df.select(*KEY).distinct() for df in (current, conflicts, spark.read.parquet(f"{out}/quarantine")))
+    assert kept.intersect(aside).isEmpty() and same(kept.union(aside).union(keyless), tb.read_table(spark, root, tb.PROFILES).select(*KEY).distinct())
