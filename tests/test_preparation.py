@@ -34,3 +34,8 @@ def root(spark, tmp_path_factory):
 def test_active_day_rate(spark, root):
     rates = {r.customer_id: r.days_active_rate for r in prepare.active_day_rate(spark, root).collect()}
     assert rates == {1: 0.5, 2: 0.25, 3: 1.0, 4: 0.2}
+
+
+def test_outliers_are_dropped(spark, root):
+    kept = prepare.drop_outliers(spark, root).collect()
+    assert sorted((r.customer_id, r.minutes_per_day, r.titles_viewed) for r in kept) == [(1, 50.0, 10), (4, 5.0, 40)]
