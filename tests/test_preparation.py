@@ -39,3 +39,9 @@ def test_active_day_rate(spark, root):
 def test_outliers_are_dropped(spark, root):
     kept = prepare.drop_outliers(spark, root).collect()
     assert sorted((r.customer_id, r.minutes_per_day, r.titles_viewed) for r in kept) == [(1, 50.0, 10), (4, 5.0, 40)]
+
+
+def test_log_features(spark, root):
+    logs = {r.customer_id: (r.log_minutes_viewed, r.log_days_active_rate) for r in prepare.log_features(spark, root).collect()}
+    assert logs.keys() == {1, 4}
+    assert logs[1] == pytest.approx((math.log(100.001), math.log(0.501)))
