@@ -45,3 +45,9 @@ def test_log_features(spark, root):
     logs = {r.customer_id: (r.log_minutes_viewed, r.log_days_active_rate) for r in prepare.log_features(spark, root).collect()}
     assert logs.keys() == {1, 4}
     assert logs[1] == pytest.approx((math.log(100.001), math.log(0.501)))
+
+
+def test_column_stats(spark, root):
+    stats = {r.column_name: (r.n, r.mean, r.min, r.max) for r in prepare.profile_column_stats(spark, root).collect()}
+    assert len(stats) == len(PROFILE_SCHEMA) - 2
+    assert stats["minutes_viewed"] == (4, 187.5, 50.0, 400.0) and stats["comedy"] == (4, 5.0, 5.0, 5.0)
