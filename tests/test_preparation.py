@@ -51,3 +51,8 @@ def test_column_stats(spark, root):
     stats = {r.column_name: (r.n, r.mean, r.min, r.max) for r in prepare.profile_column_stats(spark, root).collect()}
     assert len(stats) == len(PROFILE_SCHEMA) - 2
     assert stats["minutes_viewed"] == (4, 187.5, 50.0, 400.0) and stats["comedy"] == (4, 5.0, 5.0, 5.0)
+
+
+def test_medians(spark, root):
+    (row,) = prepare.profile_medians(spark, root).collect()
+    assert tuple(row)[2:] == (4, 100.0, 4, 30)
