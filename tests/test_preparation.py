@@ -56,3 +56,8 @@ def test_column_stats(spark, root):
 def test_medians(spark, root):
     (row,) = prepare.profile_medians(spark, root).collect()
     assert tuple(row)[2:] == (4, 100.0, 4, 30)
+
+
+def test_approximate_medians_of_few_rows_are_exact(spark, root):
+    (row,) = prepare.profile_medians_approx(spark, root).collect()
+    assert tuple(row)[2:] == (4, 100.0, 4, 30)
