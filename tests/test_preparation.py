@@ -61,3 +61,8 @@ def test_medians(spark, root):
 def test_approximate_medians_of_few_rows_are_exact(spark, root):
     (row,) = prepare.profile_medians_approx(spark, root).collect()
     assert tuple(row)[2:] == (4, 100.0, 4, 30)
+
+
+def test_shares_are_percent_of_minutes(spark, root):
+    shares = {r.customer_id: (r.comedy, r.minutes_tv) for r in prepare.share_of_minutes(spark, root).collect()}
+    assert shares == {1: (5.0, 5.0), 4: (10.0, 10.0)}
