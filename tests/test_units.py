@@ -358,3 +358,10 @@ def test_snapshot_table_upsert_and_partition_read(spark, scratch):
     assert sorted(r.customer_id for r in part.collect()) == [1, 2]
     plan = part._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+
+
+def test_titles_without_candidates_in_a_block_have_no_neighbours(spark):
+    # Made-up vectors: title a is searched in a block that holds only itself, title b in one without candidates.
+    rows = [("a", [1.0, 0.0], "q", 0, 0), ("a", [1.0, 0.0], "c", 0, 0), ("b", [0.0, 1.0], "q", 1, 1)]
+    items = spark.createDataFrame(rows, "tconst string, embedding array<float>, _role string, cell int, _block int").withColumn("_blocks", F.lit(2))
+    assert tx.blocked_top_k(items, 3, ["cell"]).collect() == []
