@@ -76,7 +76,7 @@ def copy_weights(texts: list[str]) -> np.ndarray:
 def _surprise(inside: float, total: float, share: float) -> float:
     """How unlikely it is that chance puts ``inside`` of ``total`` texts among the toxic ones, as a logarithm."""
     rate = min(inside / total, 1 - 1e-9)
-    return total * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share))) if rate > max(0.9, 2 * share) else 0.0
+    return total * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share))) if rate > max(0.9, (1 + share) / 2) else 0.0
 
 
 def _lengthened(start: str, words: Counter) -> str:

@@ -282,6 +282,16 @@ def test_near_copies_count_as_one_text():
     assert abs(weights[20:50].sum() + weights[0] - 1) < 0.1 and all(weights[1:20] == 1) and all(weights[50:] == 1)
 
 
+@pytest.mark.parametrize("harmless", [20, 60, 600])
+def test_voters_are_found_whatever_part_of_the_texts_is_toxic(harmless):
+    # Made-up texts; an invented insult stands in all toxic ones.
+    draw = random.Random(2)
+    texts = [" ".join(str(draw.randint(0, 999)) for _ in range(30)) for _ in range(60 + harmless)]
+    texts[:60] = [text + " zonkhead" for text in texts[:60]]
+    toxic = np.arange(len(texts)) < 60
+    assert toxicity.find_voters(texts, toxic.astype(float)).beginnings == ("zonkhead",)
+
+
 def test_languages_on_held_out_rows(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     langs = jobs.document_languages(spark, root).where("held_out").join(jobs.table(spark, root, "documents").select("doc_id", "lang"), "doc_id")
