@@ -365,3 +365,23 @@ def test_titles_without_candidates_in_a_block_have_no_neighbours(spark):
     rows = [("a", [1.0, 0.0], "q", 0, 0), ("a", [1.0, 0.0], "c", 0, 0), ("b", [0.0, 1.0], "q", 1, 1)]
     items = spark.createDataFrame(rows, "tconst string, embedding array<float>, _role string, cell int, _block int").withColumn("_blocks", F.lit(2))
     assert tx.blocked_top_k(items, 3, ["cell"]).collect() == []
+
+
+def test_exact_neighbours_over_blocks_and_copies(spark):
+    # Made-up vectors; every fourth is a copy of the one before, and thirty are copies of the first.
+    draw = np.random.default_rng(3).normal(size=(240, 8)).astype(np.float32)
+    draw[3::4] = draw[2::4]
+    draw[100:130] = draw[0]
+    names = [f"t{n:03}" for n in range(len(draw))]
+    vectors = spark.createDataFrame([(t, v.tolist()) for t, v in zip(names, draw)], "tconst string, embedding array<float>")
+    units = np.round(draw.astype(float) @ draw.astype(float).T / np.outer(*[np.linalg.norm(draw.astype(float), axis=1)] * 2), 12)
+    np.fill_diagonal(units, -np.inf)
+    expected = {(names[n], rank, names[m]) for n, row in enumerate(units) for rank, m in enumerate(np.argsort(-row, kind="stable")[:5], 1)}
+    for block_rows in (50, 1000):
+        found = tx.exact_neighbours(vectors, 5, block_rows)
+        assert {(r.tconst, r.rank, r.neighbour_tconst) for r in found.collect()} == expected
+
+
+def test_vectors_are_copied_once_for_each_block(spark):
+    blocks = tx._blocks(spark, 10**6, tx.BLOCK_ROWS)
+    assert blocks <= max(16, 3 * spark.sparkContext.defaultParallelism**0.5)
