@@ -64,7 +64,7 @@ def test_matches_reference_sql(spark, name):
     assert_same_rows(CASES[name](spark, root), expected)
 
 
-@pytest.mark.parametrize("name", ["log_features", "profile_column_stats", "quartile_report", "dashboard_report", "restore_deleted", "ingest_profiles", "roll_back_store", "segment_retention", "recommend_titles", "renew_title_vectors"])
+@pytest.mark.parametrize("name", ["log_features", "profile_column_stats", "profile_medians", "quartile_report", "dashboard_report", "restore_deleted", "ingest_profiles", "roll_back_store", "segment_retention", "recommend_titles", "renew_title_vectors"])
 def test_odd_rows_match_reference_sql(spark, name):
     root = data_root("odd")
     expected = duck(root, getattr(reference_sql, name.upper() + "_SQL"))
